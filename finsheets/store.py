@@ -15,6 +15,7 @@ adds nothing.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,22 +80,45 @@ def append_log(spark: SparkSession, table_path: str, deliveries: DataFrame) -> N
         .write.mode("append").parquet(f"{table_path}__loaded"))
 
 
-def data_files(spark: SparkSession, path: str) -> list[str]:
-    """Data files of a Parquet folder (recursively), for layout checks."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """Parquet data files of a table folder, recursively (hidden and log folders excluded)."""
+    fs, jpath = _fs(spark, path)
     out = []
     it = fs.listFiles(jpath, True)
     while it.hasNext():
-        st = it.next()
-        name = st.getPath().getName()
-        rel = st.getPath().toString()
-        if name.endswith(".parquet") and not any(part.startswith(("_", ".")) for part in rel.split("/")[-4:-1] if "=" not in part and part):
-            out.append(rel)
+        p = it.next().getPath()
+        rel = p.toString()[len(jpath.toString()):]
+        if p.getName().endswith(".parquet") and not any(seg.startswith(("_", ".")) for seg in rel.split("/") if seg):
+            out.append(p.toString())
     return out
 
 
-def ensure_local_dir(path: str) -> None:
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(local_path(path), exist_ok=True)
+def rewrite_table(spark: SparkSession, df: DataFrame, path: str, partition_by=()) -> str:
+    """Replaces the table at ``path`` with ``df`` without exposing a half-written table.
+
+    ``df`` is written completely to a sibling folder first; then the current
+    folder is renamed aside and the new one renamed into place, so a reader
+    sees the old table, the new table or (for the instant between the two
+    renames) no table, never a partial one.  The replaced folder is kept
+    beside the table (``<path>__replaced-<id>``) and its name returned.
+    """
+    tag = uuid.uuid4().hex[:12]
+    fresh = f"{path}__rewrite-{tag}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(fresh)
+    fs, current = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    aside = f"{path}__replaced-{tag}"
+    if fs.exists(current) and not fs.rename(current, jvm.org.apache.hadoop.fs.Path(aside)):
+        raise RuntimeError(f"could not move {path} aside")
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(fresh), current):
+        raise RuntimeError(f"could not move the rewritten table into {path}")
+    return aside
