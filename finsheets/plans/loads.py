@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from finsheets.operators import history as H
-from finsheets.store import append_log, read_log, read_table, replace_partitions, stage
+from finsheets.store import append_log, read_log, read_table, replace_partitions, stage, table_exists
 
 STRATEGIES = {
     "merge": H.scd2_merge,
@@ -60,16 +60,22 @@ def apply_batch(spark: SparkSession, target: Target, table_path: str, batch: Dat
 
     ``batch`` holds the facts with ``Entity``, ``path`` (the delivery), the
     load time column and the hashes.  Returns the table as stored afterwards.
-    Rerunning with deliveries already applied changes nothing.
+    Rerunning with deliveries already applied changes nothing (and writes
+    nothing).
     """
     log = read_log(spark, table_path).select("path")
     fresh = batch.join(log, "path", "left_anti")
-    history = read_table(spark, table_path, target.schema)
-    scope = fresh.select(*target.partition_by).distinct()
-    touched = history.join(scope, list(target.partition_by), "left_semi")
-    result = compute(target, fresh, touched)
-    staged = stage(spark, stored_columns(target, result.history), f"{target.name}-staged")
-    replace_partitions(spark, staged, table_path, list(target.partition_by))
+    if fresh.isEmpty():
+        return read_table(spark, table_path, target.schema)
+    if table_exists(spark, table_path):
+        history = read_table(spark, table_path, target.schema)
+        scope = fresh.select(*target.partition_by).distinct()
+        touched = history.join(scope, list(target.partition_by), "left_semi")
+        result = compute(target, fresh, touched)
+        new_history = stage(spark, stored_columns(target, result.history), f"{target.name}-staged")
+    else:
+        new_history = stored_columns(target, compute(target, fresh, None).history)
+    replace_partitions(spark, new_history, table_path, list(target.partition_by))
     deliveries = fresh.select("path", "Entity", F.col(target.load_time).cast("timestamp").alias("load_ts")).distinct()
     append_log(spark, table_path, deliveries)
     return read_table(spark, table_path, target.schema)

@@ -18,13 +18,25 @@ def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Inputs:
-    """Lazy access to the input tables of one landing snapshot."""
+    """Lazy access to the input tables of one landing snapshot.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``overrides`` replaces single tables by DataFrames, for example the
+    files of one micro-batch in place of the whole folder listing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
+        self.overrides = dict(overrides or {})
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name in ("spark", "root", "overrides"):
+            raise AttributeError(name)
+        if name in self.overrides:
+            return self.overrides[name]
         if name in INPUTS:
             return read_input(self.spark, self.root, name)
         raise AttributeError(name)
+
+    def with_tables(self, **tables: DataFrame) -> "Inputs":
+        return Inputs(self.spark, self.root, {**self.overrides, **tables})
