@@ -124,9 +124,14 @@ def ledger_batch(inp: Inputs, fam: Family) -> DataFrame:
     return hashed(recs, fam).withColumn("load_dts", F.col("modified_at").cast("timestamp"))
 
 
+def ledger_deliveries(inp: Inputs, fam: Family) -> DataFrame:
+    """File-level list of a family's deliveries."""
+    return family_files(inp, fam.name).select("path", "Entity", F.col("modified_at").cast("timestamp").alias("load_ts"))
+
+
 def load_ledger(spark: SparkSession, inp: Inputs, fam: Family, table_path: str) -> DataFrame:
     """Loads every not yet applied delivery of a family into the history at ``table_path``."""
-    return apply_batch(spark, target(fam), table_path, ledger_batch(inp, fam))
+    return apply_batch(spark, target(fam), table_path, ledger_batch(inp, fam), ledger_deliveries(inp, fam))
 
 
 def _load_job(spark: SparkSession, root: str, fam: Family) -> DataFrame:

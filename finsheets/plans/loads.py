@@ -55,18 +55,24 @@ def compute(target: Target, batch: DataFrame, history: DataFrame | None) -> H.Me
     return fn(batch, history, parts=["Entity"], t=target.load_time, delivery="path")
 
 
-def apply_batch(spark: SparkSession, target: Target, table_path: str, batch: DataFrame) -> DataFrame:
+def apply_batch(spark: SparkSession, target: Target, table_path: str, batch: DataFrame,
+                deliveries: DataFrame | None = None) -> DataFrame:
     """Applies the not yet applied deliveries of ``batch`` to the table at ``table_path``.
 
     ``batch`` holds the facts with ``Entity``, ``path`` (the delivery), the
-    load time column and the hashes.  Returns the table as stored afterwards.
-    Rerunning with deliveries already applied changes nothing (and writes
-    nothing).
+    load time column and the hashes.  ``deliveries`` is the file-level list
+    of the batch's deliveries (``path``, ``Entity``, ``load_ts``); when given,
+    the emptiness test and the delivery log use it instead of the facts.
+    Returns the table as stored afterwards.  Rerunning with deliveries
+    already applied changes nothing (and writes nothing).
     """
     log = read_log(spark, table_path).select("path")
-    fresh = batch.join(log, "path", "left_anti")
-    if fresh.isEmpty():
+    if deliveries is None:
+        deliveries = batch.select("path", "Entity", F.col(target.load_time).cast("timestamp").alias("load_ts")).distinct()
+    pending = deliveries.join(log, "path", "left_anti")
+    if pending.isEmpty():
         return read_table(spark, table_path, target.schema)
+    fresh = batch.join(log, "path", "left_anti")
     if table_exists(spark, table_path):
         history = read_table(spark, table_path, target.schema)
         scope = fresh.select(*target.partition_by).distinct()
@@ -76,8 +82,7 @@ def apply_batch(spark: SparkSession, target: Target, table_path: str, batch: Dat
     else:
         new_history = stored_columns(target, compute(target, fresh, None).history)
     replace_partitions(spark, new_history, table_path, list(target.partition_by))
-    deliveries = fresh.select("path", "Entity", F.col(target.load_time).cast("timestamp").alias("load_ts")).distinct()
-    append_log(spark, table_path, deliveries)
+    append_log(spark, table_path, pending)
     return read_table(spark, table_path, target.schema)
 
 

@@ -95,8 +95,8 @@ def block_sheet_rows(inp: Inputs, spec: SheetSpec, feeds: tuple[str, ...] = ("A"
     """Sheet rows inside the layout's blocks; once per row, or once per row and block."""
     rows = sheet_rows_of(inp, spec, feeds)
     layouts = inp.sheet_layouts
-    return block_rows(rows, layouts, spec.layout, distinct_rows=not per_block,
-                      size=expanded_size(layouts, spec.layout))
+    size = inp.remember(("layout_rows", spec.layout), lambda: expanded_size(layouts, spec.layout))
+    return block_rows(rows, layouts, spec.layout, distinct_rows=not per_block, size=size)
 
 
 def facts_from_rows(rows: DataFrame, spec: SheetSpec, keep_cols: tuple[str, ...] = ()) -> DataFrame:
@@ -104,13 +104,17 @@ def facts_from_rows(rows: DataFrame, spec: SheetSpec, keep_cols: tuple[str, ...]
 
     Labels are the cells' value texts verbatim (NULL if blank); the amount
     is a number cell as ``decimal(20,4)`` rounded half up, any other cell 0.
+    The 31 period cells are exploded with their position and the label is
+    looked up by position, so the cast appears once in the generated code.
     """
     kept = rows.filter(reject_reason(spec).isNull())
     labels = [text_of(cell_at("cells", letter)).alias(name) for name, letter in spec.labels]
-    amounts = F.array(*[F.struct(F.lit(p).alias("Month"), number_or_zero(c, AMOUNT_TYPE).alias("Amount"))
-                        for p, c in spec.period_cells().items()])
+    periods = F.array(*spec.period_cells().values())
     base = ["path", "Entity", "feed", "Year", "row_no"]
-    return kept.select(*base, *labels, *keep_cols, F.inline(amounts))
+    exploded = kept.select(*base, *labels, *keep_cols, F.posexplode(periods).alias("_p", "_cell"))
+    month = F.element_at(F.array(*[F.lit(p) for p in PERIODS]), F.col("_p") + 1)
+    return exploded.select(*base, *[name for name, _ in spec.labels], *keep_cols, month.alias("Month"),
+                           number_or_zero(F.col("_cell"), AMOUNT_TYPE).alias("Amount"))
 
 
 def facts(inp: Inputs, spec: SheetSpec, feeds: tuple[str, ...] = ("A", "E", "P"),

@@ -28,9 +28,10 @@ class Inputs:
         self.spark = spark
         self.root = root
         self.overrides = dict(overrides or {})
+        self.memo: dict = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in ("spark", "root", "overrides"):
+        if name in ("spark", "root", "overrides", "memo"):
             raise AttributeError(name)
         if name in self.overrides:
             return self.overrides[name]
@@ -39,4 +40,13 @@ class Inputs:
         raise AttributeError(name)
 
     def with_tables(self, **tables: DataFrame) -> "Inputs":
-        return Inputs(self.spark, self.root, {**self.overrides, **tables})
+        out = Inputs(self.spark, self.root, {**self.overrides, **tables})
+        if "sheet_layouts" not in tables:
+            out.memo = self.memo
+        return out
+
+    def remember(self, key, compute):
+        """A value computed once per snapshot (such as a checked table size)."""
+        if key not in self.memo:
+            self.memo[key] = compute()
+        return self.memo[key]
