@@ -279,6 +279,8 @@ def scd2_append_close(batch: DataFrame, history: DataFrame | None = None, *, par
         firsts = firsts.unionByName(history.select(*parts, DIFF, delivery_order(0, F.col(t), F.col("load_path")).alias("_o")))
     firsts = firsts.groupBy(*parts, DIFF).agg(F.min("_o").alias("_o"))
     inserted = b.join(firsts, parts + [DIFF, "_o"], "left_semi")
+    if "scd_start" not in inserted.columns:
+        inserted = inserted.withColumn("scd_start", F.col(t).cast("timestamp"))
     inserted = inserted.withColumns({
         "scd_active": F.lit(True),
         "scd_end": open_end(),
