@@ -339,7 +339,7 @@ def compact_table(spark: SparkSession, path: str, schema: T.StructType, n_files:
     """
     df = read_table(spark, path, schema)
     by = list(partition_by) + list(order_by)
-    out = df.repartitionByRange(n_files, *by) if by else df.repartition(n_files)
+    out = df.repartitionByRange(n_files, *by).sortWithinPartitions(*by) if by else df.repartition(n_files)
     rewrite_table(spark, out, path, partition_by)
     return read_table(spark, path, schema)
 
@@ -353,7 +353,8 @@ def cluster_table(spark: SparkSession, path: str, schema: T.StructType, columns:
     """
     df = read_table(spark, path, schema)
     n = n_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    out = df.repartitionByRange(n, *columns).sortWithinPartitions(*columns)
+    # The partition columns lead the sort, so the partitioned writer keeps this order.
+    out = df.repartitionByRange(n, *columns).sortWithinPartitions(*partition_by, *columns)
     rewrite_table(spark, out, path, partition_by)
     return read_table(spark, path, schema)
 
