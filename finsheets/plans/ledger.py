@@ -81,8 +81,7 @@ def family_files(inp: Inputs, family: str | None = None) -> DataFrame:
 def family_records(inp: Inputs, fam: Family, check: bool = True) -> DataFrame:
     """All records of a family as raw texts by header name, with ``Entity`` and ``modified_at``."""
     files = family_files(inp, fam.name)
-    recs = read_csv_family(files.select("path", "content"), list(fam.columns), check=check, family=fam.name)
-    return recs.join(files.select("path", "Entity", "modified_at"), "path")
+    return read_csv_family(files, list(fam.columns), check=check, family=fam.name, keep=("Entity", "modified_at"))
 
 
 def typed_schema(fam: Family) -> T.StructType:

@@ -63,17 +63,18 @@ def records(texts: DataFrame) -> DataFrame:
     ).select("path", F.col("record_no").cast("bigint").alias("record_no"), split_fields(F.col("_rec")).alias("fields"))
 
 
-def headed_records(texts: DataFrame) -> DataFrame:
+def headed_records(texts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Data records with their file's header: ``path``, ``record_no`` (1-based), ``header``, ``fields``.
 
     The header travels inside each file's row, so no join is needed: the
     records array is split once and its first element is the header.
+    ``keep`` names per-file columns carried onto every record.
     """
-    recs = texts.select("path", split_records(F.col("content")).alias("_recs"))
-    recs = recs.select("path", split_fields(F.element_at(F.col("_recs"), 1)).alias("header"),
+    recs = texts.select("path", *keep, split_records(F.col("content")).alias("_recs"))
+    recs = recs.select("path", *keep, split_fields(F.element_at(F.col("_recs"), 1)).alias("header"),
                        F.posexplode(F.col("_recs")).alias("_pos", "_rec"))
     return recs.filter(F.col("_pos") > 0).select(
-        "path", F.col("_pos").cast("bigint").alias("record_no"), "header",
+        "path", *keep, F.col("_pos").cast("bigint").alias("record_no"), "header",
         split_fields(F.col("_rec")).alias("fields"))
 
 
@@ -92,7 +93,8 @@ def header_of(texts: DataFrame) -> DataFrame:
     return texts.select("path", split_fields(F.element_at(split_records(F.col("content")), 1)).alias("header"))
 
 
-def fields_by_name(recs: DataFrame, columns: list[str], check: bool = True, family: str = "") -> DataFrame:
+def fields_by_name(recs: DataFrame, columns: list[str], check: bool = True, family: str = "",
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """Data records as one column per name in ``columns``, taken by header name.
 
     With ``check`` a file whose header names are not exactly ``columns`` (in
@@ -108,9 +110,10 @@ def fields_by_name(recs: DataFrame, columns: list[str], check: bool = True, fami
             value = F.when(ok, value).otherwise(F.raise_error(F.concat(
                 F.lit(f"header of {family} file does not match its columns: "), F.col("path"))).cast("string"))
         cols.append(value.alias(c))
-    return recs.select("path", "record_no", *cols)
+    return recs.select("path", *keep, "record_no", *cols)
 
 
-def read_csv_family(texts: DataFrame, columns: list[str], check: bool = True, family: str = "") -> DataFrame:
+def read_csv_family(texts: DataFrame, columns: list[str], check: bool = True, family: str = "",
+                    keep: tuple[str, ...] = ()) -> DataFrame:
     """All files of one family as one all-string table, columns matched by header name."""
-    return fields_by_name(headed_records(texts), columns, check=check, family=family)
+    return fields_by_name(headed_records(texts, keep), columns, check=check, family=family, keep=keep)
