@@ -8,9 +8,10 @@ then path.  The operators here do not loop over deliveries: they express
 the sequential semantics with a fixed number of joins, aggregates and
 windows, so the work does not grow with the number of deliveries in a batch.
 
-The trick common to all three strategies: for every occurrence of a
-``(key, diff)`` pair in a delivery, a window over ``(entity, key, diff)``
-finds the previous delivery holding the same pair.  Aggregated per
+Deliveries are numbered per entity from the small file-level delivery list
+(existing history is delivery 0).  For every occurrence of a ``(key, diff)``
+pair in a delivery, a window over ``(entity, key, diff)`` finds the previous
+delivery holding the same pair.  Aggregated per
 ``(entity, key, delivery)`` (a partial aggregate, safe for hot keys) this
 tells whether a delivery's values are contained in an earlier delivery's
 values.  What remains sequential is a fold over the short list of
@@ -43,12 +44,7 @@ from finsheets.functions.names import open_end
 
 KEY = "src_hash_key"
 DIFF = "src_hash_diff"
-ORDER_TYPE = "struct<phase:int,t:timestamp,path:string>"
-ORDER_STRUCT = T.StructType([
-    T.StructField("phase", T.IntegerType()),
-    T.StructField("t", T.TimestampType()),
-    T.StructField("path", T.StringType()),
-])
+SEQ = "_seq"
 
 HISTORY_FIELDS = [
     T.StructField("scd_active", T.BooleanType()),
@@ -61,55 +57,59 @@ HISTORY_FIELDS = [
 ]
 
 
-def delivery_order(phase: int, t: Column, path: Column) -> Column:
-    """Sort key of a delivery: existing history (phase 0) before the batch (phase 1)."""
-    return F.struct(F.lit(phase).alias("phase"), t.cast("timestamp").alias("t"), path.cast("string").alias("path"))
-
-
-def _occurrences(parts: list[str], batch: DataFrame, history_active: DataFrame | None) -> DataFrame:
-    """Distinct ``(parts, diff, _o)`` with ``_prev``: the previous delivery holding the same pair."""
-    occ = batch.select(*parts, DIFF, "_o")
-    if history_active is not None:
-        occ = occ.unionByName(history_active.select(*parts, DIFF, "_o"))
-    occ = occ.groupBy(*parts, DIFF, "_o").agg(F.count(F.lit(1)).alias("_mult"))
-    w = Window.partitionBy(*parts, DIFF).orderBy("_o")
-    return occ.withColumn("_prev", F.lag("_o").over(w))
-
-
-def _summaries(occ: DataFrame, parts: list[str]) -> DataFrame:
-    """Per ``(parts, delivery)``: distinct diffs, the smallest diff, and containment facts."""
-    return occ.groupBy(*parts, "_o").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(DIFF).alias("_single"),
-        F.min("_prev").alias("_mprev"),
-        F.bool_or(F.col("_prev").isNull()).alias("_any_new"),
-    )
-
-
 @dataclass
 class MergeResult:
     """The new history and the intermediate tables that audits read."""
 
     history: DataFrame
     inserted: DataFrame
-    closed: DataFrame
-    occurrences: DataFrame
-    deliveries: DataFrame
+    closed: DataFrame | None
+    occurrences: DataFrame | None
+    deliveries: DataFrame | None
+    batch: DataFrame | None = None
 
 
-def _with_order(batch: DataFrame, t: str, delivery: str) -> DataFrame:
-    return batch.withColumn("_o", delivery_order(1, F.col(t), F.col(delivery)))
+def delivery_sequence(batch: DataFrame, deliveries: DataFrame | None, scope: list[str], t: str,
+                      delivery: str) -> tuple[DataFrame, DataFrame]:
+    """Numbers the deliveries of each scope 1, 2, ... in order of load time, then delivery id.
 
+    ``deliveries`` is the file-level list (``scope``, ``delivery``, ``load_ts``);
+    without it the list is derived from the batch.  Returns the batch with
+    ``_seq`` and the numbered list (``scope``, ``_seq``, ``_t``, ``_path``).
+    Existing history counts as delivery 0.
+    """
+    if deliveries is None:
+        listed = batch.select(*scope, F.col(delivery).alias("_path"), F.col(t).cast("timestamp").alias("_t")).distinct()
+    else:
+        listed = deliveries.select(*scope, F.col(delivery).alias("_path"), F.col("load_ts").cast("timestamp").alias("_t"))
+    w = Window.partitionBy(*scope).orderBy("_t", "_path")
+    seqs = listed.withColumn(SEQ, F.dense_rank().over(w).cast("long"))
+    numbered = batch.join(seqs.select(F.col("_path").alias(delivery), SEQ), delivery, "inner")
+    return numbered, seqs
 
-def _history_active(history: DataFrame | None, parts: list[str]) -> DataFrame | None:
-    if history is None:
-        return None
-    return (history.filter(F.col("scd_active"))
-                   .withColumn("_o", delivery_order(0, F.col("scd_start"), F.coalesce(F.col("load_path"), F.lit("")))))
+
+def _occurrences(keys: list[str], b: DataFrame, history: DataFrame | None) -> DataFrame:
+    """Distinct ``(keys, diff, _seq)`` with ``_prev``: the previous delivery holding the same pair.
+
+    The distinct is a partial aggregate, so a pair repeated in many rows
+    reaches the window as one row per delivery.
+    """
+    occ = b.select(*keys, DIFF, SEQ)
+    if history is not None:
+        occ = occ.unionByName(history.filter(F.col("scd_active")).select(*keys, DIFF, F.lit(0).cast("long").alias(SEQ)))
+    occ = occ.distinct()
+    w = Window.partitionBy(*keys, DIFF).orderBy(SEQ)
+    return occ.withColumn("_prev", F.lag(SEQ).over(w))
+
+
+def _next_info(df: DataFrame, seqs: DataFrame, scope: list[str], col: str, prefix: str) -> DataFrame:
+    """Adds the load time and id of the delivery numbered ``col``."""
+    info = seqs.select(*scope, F.col(SEQ).alias(col), F.col("_t").alias(f"{prefix}_t"), F.col("_path").alias(f"{prefix}_path"))
+    return df.join(info, scope + [col], "left")
 
 
 def scd2_merge(batch: DataFrame, history: DataFrame | None = None, *, parts: list[str] = ("Entity",),
-               t: str = "load_ts", delivery: str = "path") -> MergeResult:
+               t: str = "load_ts", delivery: str = "path", deliveries: DataFrame | None = None) -> MergeResult:
     """Applies the deliveries of ``batch`` to ``history`` with the ``merge`` strategy.
 
     ``batch`` holds the facts of all deliveries with ``parts`` (the history
@@ -117,79 +117,77 @@ def scd2_merge(batch: DataFrame, history: DataFrame | None = None, *, parts: lis
     load time column ``t`` and the delivery id ``delivery``.  ``history`` has
     the history columns.  Returns the full new history of the scopes given.
     """
-    parts = list(parts) + [KEY]
-    b = _with_order(batch, t, delivery)
-    hact = _history_active(history, parts)
-    occ = _occurrences(parts, b, hact)
-    summ = _summaries(occ, parts)
-    seq = summ.groupBy(*parts).agg(
-        F.array_sort(F.collect_list(F.struct("_o", "_mprev", "_any_new"))).alias("_seq"))
-    out_type = f"array<struct<o:{ORDER_TYPE},changed:boolean,c_before:{ORDER_TYPE}>>"
+    scope = list(parts)
+    keys = scope + [KEY]
+    b, seqs = delivery_sequence(batch, deliveries, scope, t, delivery)
+    occ = _occurrences(keys, b, history)
+    summ = occ.groupBy(*keys, SEQ).agg(
+        F.min("_prev").alias("_mprev"), F.bool_or(F.col("_prev").isNull()).alias("_any_new"))
+    listed = summ.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(SEQ, "_mprev", "_any_new"))).alias("_list"))
     # One step per delivery of the key: it changes the key when one of its diffs is
     # not held by the active versions, i.e. its previous occurrence is older than
     # the delivery that last changed the key.
-    fold = F.expr(f"""aggregate(_seq,
-        named_struct('c', CAST(NULL AS {ORDER_TYPE}), 'out', CAST(array() AS {out_type})),
+    fold = F.expr("""aggregate(_list,
+        named_struct('c', CAST(NULL AS BIGINT), 'out', CAST(array() AS array<struct<s:bigint,changed:boolean,c_before:bigint>>)),
         (acc, x) -> named_struct(
-            'c', CASE WHEN acc.c IS NULL OR x._any_new OR x._mprev < acc.c THEN x._o ELSE acc.c END,
+            'c', CASE WHEN acc.c IS NULL OR x._any_new OR x._mprev < acc.c THEN x._seq ELSE acc.c END,
             'out', concat(acc.out, array(named_struct(
-                'o', x._o,
+                's', x._seq,
                 'changed', acc.c IS NULL OR x._any_new OR x._mprev < acc.c,
                 'c_before', acc.c)))),
         acc -> acc.out)""")
-    per_delivery = seq.select(*parts, F.inline(fold))
-    wk = Window.partitionBy(*parts).orderBy("o")
+    per_delivery = listed.select(*keys, F.inline(fold))
+    wk = Window.partitionBy(*keys).orderBy("s")
     changes = (per_delivery.filter(F.col("changed"))
-               .withColumn("_next", F.lead("o").over(wk))
-               .select(*parts, F.col("o").alias("_o"), "_next"))
+               .withColumn("_next", F.lead("s").over(wk))
+               .select(*keys, F.col("s").alias(SEQ), "_next"))
+    changes = _next_info(changes, seqs, scope, "_next", "_next")
 
-    new_changes = changes.filter(F.col("_o.phase") == 1)
-    inserted = b.join(new_changes, parts + ["_o"], "inner")
+    inserted = b.join(changes.filter(F.col(SEQ) >= 1), keys + [SEQ], "inner")
     inserted = inserted.withColumns({
         "scd_active": F.col("_next").isNull(),
         "scd_start": F.col(t).cast("timestamp"),
-        "scd_end": F.coalesce(F.col("_next.t"), open_end()),
+        "scd_end": F.coalesce(F.col("_next_t"), open_end()),
         "load_path": F.col(delivery),
-        "closed_by": F.col("_next.path"),
+        "closed_by": F.col("_next_path"),
     })
 
     pieces = [inserted]
     closed = None
     if history is not None:
-        first_change = (changes.filter((F.col("_o.phase") == 0) & F.col("_next").isNotNull())
-                        .select(*parts, F.col("_next").alias("_close")))
-        active = history.filter(F.col("scd_active")).join(first_change, parts, "left")
-        is_closed = F.col("_close").isNotNull()
+        first_change = (changes.filter((F.col(SEQ) == 0) & F.col("_next").isNotNull())
+                        .select(*keys, F.col("_next_t").alias("_close_t"), F.col("_next_path").alias("_close_path")))
+        active = history.filter(F.col("scd_active")).join(first_change, keys, "left")
+        is_closed = F.col("_close_t").isNotNull()
         active = active.withColumns({
             "scd_active": ~is_closed,
-            "scd_end": F.when(is_closed, F.col("_close.t")).otherwise(F.col("scd_end")),
-            "closed_by": F.when(is_closed, F.col("_close.path")).otherwise(F.col("closed_by")),
+            "scd_end": F.when(is_closed, F.col("_close_t")).otherwise(F.col("scd_end")),
+            "closed_by": F.when(is_closed, F.col("_close_path")).otherwise(F.col("closed_by")),
         })
         closed = active.filter(is_closed)
-        pieces.append(active.drop("_close"))
+        pieces.append(active.drop("_close_t", "_close_path"))
         pieces.append(history.filter(~F.col("scd_active")))
     return MergeResult(
-        history=_union(pieces, history, batch, t, delivery),
+        history=_union(pieces, history),
         inserted=inserted,
         closed=closed,
-        occurrences=occ.join(per_delivery.select(*parts, F.col("o").alias("_o"), "c_before", "changed"),
-                             parts + ["_o"], "inner"),
+        occurrences=occ.join(per_delivery.select(*keys, F.col("s").alias(SEQ), "c_before", "changed"), keys + [SEQ]),
         deliveries=per_delivery,
+        batch=b,
     )
 
 
-def new_facts(result: MergeResult, batch: DataFrame, parts: list[str] = ("Entity",), t: str = "load_ts",
-              delivery: str = "path") -> DataFrame:
-    """Facts of ``batch`` with no active version of equal key and diff just before their delivery."""
-    parts = list(parts) + [KEY]
+def new_facts(result: MergeResult, parts: list[str] = ("Entity",)) -> DataFrame:
+    """Facts of the batch with no active version of equal key and diff just before their delivery."""
+    keys = list(parts) + [KEY]
     occ = result.occurrences
     is_new = F.col("c_before").isNull() | F.col("_prev").isNull() | (F.col("_prev") < F.col("c_before"))
-    new_occ = occ.filter(is_new & (F.col("_o.phase") == 1)).select(*parts, DIFF, "_o")
-    return _with_order(batch, t, delivery).join(new_occ, parts + [DIFF, "_o"], "left_semi")
+    new_occ = occ.filter(is_new & (F.col(SEQ) >= 1)).select(*keys, DIFF, SEQ)
+    return result.batch.join(new_occ, keys + [DIFF, SEQ], "left_semi")
 
 
 def scd2_flag_only(batch: DataFrame, history: DataFrame | None = None, *, parts: list[str] = ("Entity",),
-                   t: str = "load_ts", delivery: str = "path") -> MergeResult:
+                   t: str = "load_ts", delivery: str = "path", deliveries: DataFrame | None = None) -> MergeResult:
     """Applies the deliveries of ``batch`` with the ``flag_only`` strategy.
 
     A version stays active while every later delivery of its key holds
@@ -198,26 +196,27 @@ def scd2_flag_only(batch: DataFrame, history: DataFrame | None = None, *, parts:
     inserts all its facts of a key when it holds two or more distinct diffs
     or a diff that the previous delivery of the key did not hold.
     """
-    parts = list(parts) + [KEY]
-    b = _with_order(batch, t, delivery)
-    hact = _history_active(history, parts)
-    occ = _occurrences(parts, b, hact)
-    summ = _summaries(occ, parts)
-    w = Window.partitionBy(*parts).orderBy("_o")
-    after = Window.partitionBy(*parts).orderBy("_o").rowsBetween(1, Window.unboundedFollowing)
-    prev = F.lag("_o").over(w)
+    scope = list(parts)
+    keys = scope + [KEY]
+    b, seqs = delivery_sequence(batch, deliveries, scope, t, delivery)
+    occ = _occurrences(keys, b, history)
+    summ = occ.groupBy(*keys, SEQ).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min(DIFF).alias("_single"),
+        F.min("_prev").alias("_mprev"),
+        F.bool_or(F.col("_prev").isNull()).alias("_any_new"),
+    )
+    w = Window.partitionBy(*keys).orderBy(SEQ)
+    after = Window.partitionBy(*keys).orderBy(SEQ).rowsBetween(1, Window.unboundedFollowing)
     same_as_prev = ((F.col("_n") == 1) & (F.lag("_n").over(w) == 1)
                     & (F.col("_single") == F.lag("_single").over(w)))
-    summ = summ.withColumns({
-        "_p": prev,
-        "_run_start": ~F.coalesce(same_as_prev, F.lit(False)),
-    })
+    summ = summ.withColumns({"_p": F.lag(SEQ).over(w), "_run_start": ~F.coalesce(same_as_prev, F.lit(False))})
     summ = summ.withColumns({
         "_inserting": F.col("_p").isNull() | (F.col("_n") >= 2) | F.col("_any_new") | (F.col("_mprev") < F.col("_p")),
-        "_next_break": F.min(F.when(F.col("_run_start"), F.col("_o"))).over(after),
+        "_next_break": F.min(F.when(F.col("_run_start"), F.col(SEQ))).over(after),
     })
     summ = summ.withColumns({
-        "_i1": F.lead("_o").over(w),
+        "_i1": F.lead(SEQ).over(w),
         "_n1": F.lead("_n").over(w),
         "_s1": F.lead("_single").over(w),
         "_nb1": F.lead("_next_break").over(w),
@@ -225,45 +224,49 @@ def scd2_flag_only(batch: DataFrame, history: DataFrame | None = None, *, parts:
 
     def deactivated_by() -> Column:
         keeps = (F.col("_n1") == 1) & (F.col("_s1") == F.col(DIFF))
-        return (F.when(F.col("_i1").isNull(), F.lit(None).cast(ORDER_TYPE))
+        return (F.when(F.col("_i1").isNull(), F.lit(None).cast("long"))
                  .when(keeps, F.col("_nb1"))
                  .otherwise(F.col("_i1")))
 
     follow = ["_i1", "_n1", "_s1", "_nb1"]
-    inserting = summ.filter((F.col("_o.phase") == 1) & F.col("_inserting")).select(*parts, "_o", *follow)
-    inserted = b.join(inserting, parts + ["_o"], "inner").withColumn("_deact", deactivated_by())
+    inserting = summ.filter((F.col(SEQ) >= 1) & F.col("_inserting")).select(*keys, SEQ, *follow)
+    inserted = b.join(inserting, keys + [SEQ], "inner").withColumn("_deact", deactivated_by())
+    inserted = _next_info(inserted, seqs, scope, "_deact", "_deact")
     inserted = inserted.withColumns({
         "scd_active": F.col("_deact").isNull(),
         "scd_start": F.col(t).cast("timestamp"),
         "scd_end": open_end(),
         "load_path": F.col(delivery),
-        "closed_by": F.col("_deact.path"),
-    }).drop(*follow, "_deact")
+        "closed_by": F.col("_deact_path"),
+    }).drop(*follow, "_deact", "_deact_t", "_deact_path")
 
     pieces = [inserted]
     closed = None
     if history is not None:
-        base = summ.filter(F.col("_o.phase") == 0).select(*parts, *follow)
-        active = history.filter(F.col("scd_active")).join(base, parts, "left").withColumn("_deact", deactivated_by())
+        base = summ.filter(F.col(SEQ) == 0).select(*keys, *follow)
+        active = history.filter(F.col("scd_active")).join(base, keys, "left").withColumn("_deact", deactivated_by())
+        active = _next_info(active, seqs, scope, "_deact", "_deact")
         is_closed = F.col("_deact").isNotNull()
         active = active.withColumns({
             "scd_active": ~is_closed,
-            "closed_by": F.when(is_closed, F.col("_deact.path")).otherwise(F.col("closed_by")),
-        })
-        closed = active.filter(is_closed).drop(*follow, "_deact")
-        pieces.append(active.drop(*follow, "_deact"))
+            "closed_by": F.when(is_closed, F.col("_deact_path")).otherwise(F.col("closed_by")),
+        }).drop(*follow, "_deact_t", "_deact_path")
+        closed = active.filter(is_closed).drop("_deact")
+        pieces.append(active.drop("_deact"))
         pieces.append(history.filter(~F.col("scd_active")))
     return MergeResult(
-        history=_union(pieces, history, batch, t, delivery),
+        history=_union(pieces, history),
         inserted=inserted,
         closed=closed,
         occurrences=occ,
         deliveries=summ,
+        batch=b,
     )
 
 
 def scd2_append_close(batch: DataFrame, history: DataFrame | None = None, *, parts: list[str] = ("Entity",),
-                      t: str = "load_dts", delivery: str = "path", close: bool = True) -> MergeResult:
+                      t: str = "load_dts", delivery: str = "path", close: bool = True,
+                      deliveries: DataFrame | None = None) -> MergeResult:
     """Applies the deliveries of ``batch`` with the ``append_close`` strategy.
 
     A row is appended unless an earlier delivery (or the history) holds a
@@ -272,13 +275,14 @@ def scd2_append_close(batch: DataFrame, history: DataFrame | None = None, *, par
     load time closes at the earliest such time.  A value that returns to an
     earlier one is therefore not appended again.
     """
-    parts = list(parts) + [KEY]
-    b = _with_order(batch, t, delivery)
-    firsts = b.select(*parts, DIFF, "_o")
+    scope = list(parts)
+    keys = scope + [KEY]
+    b, _ = delivery_sequence(batch, deliveries, scope, t, delivery)
+    firsts = b.select(*keys, DIFF, SEQ)
     if history is not None:
-        firsts = firsts.unionByName(history.select(*parts, DIFF, delivery_order(0, F.col(t), F.col("load_path")).alias("_o")))
-    firsts = firsts.groupBy(*parts, DIFF).agg(F.min("_o").alias("_o"))
-    inserted = b.join(firsts, parts + [DIFF, "_o"], "left_semi")
+        firsts = firsts.unionByName(history.select(*keys, DIFF, F.lit(0).cast("long").alias(SEQ)))
+    firsts = firsts.groupBy(*keys, DIFF).agg(F.min(SEQ).alias(SEQ))
+    inserted = b.join(firsts, keys + [DIFF, SEQ], "left_semi")
     if "scd_start" not in inserted.columns:
         inserted = inserted.withColumn("scd_start", F.col(t).cast("timestamp"))
     inserted = inserted.withColumns({
@@ -289,10 +293,10 @@ def scd2_append_close(batch: DataFrame, history: DataFrame | None = None, *, par
     })
     versions = inserted if history is None else inserted.unionByName(history, allowMissingColumns=True)
     if close:
-        versions = close_superseded(versions, parts=parts[:-1], t=t)
+        versions = close_superseded(versions, parts=scope, t=t)
     keep = [c for c in versions.columns if not c.startswith("_")]
-    return MergeResult(history=versions.select(*keep), inserted=inserted, closed=None, occurrences=firsts,
-                       deliveries=None)
+    return MergeResult(history=versions.select(*keep), inserted=inserted, closed=None, occurrences=None,
+                       deliveries=None, batch=b)
 
 
 def next_version_time(versions: DataFrame, parts: list[str] = ("Entity",), t: str = "load_dts") -> DataFrame:
@@ -318,13 +322,11 @@ def close_superseded(versions: DataFrame, parts: list[str] = ("Entity",), t: str
     }).drop("next_load_dts")
 
 
-def _union(pieces: list[DataFrame], history: DataFrame | None, batch: DataFrame, t: str, delivery: str) -> DataFrame:
-    cols = history.columns if history is not None else None
+def _union(pieces: list[DataFrame], history: DataFrame | None) -> DataFrame:
     out = pieces[0]
     for p in pieces[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
-    if cols is None:
-        cols = [c for c in out.columns if not c.startswith("_")]
+    cols = history.columns if history is not None else [c for c in out.columns if not c.startswith("_")]
     return out.select(*cols)
 
 

@@ -75,7 +75,7 @@ def family_files(inp: Inputs, family: str | None = None) -> DataFrame:
     if family is not None:
         routed = routed.filter(F.col("route") == family)
     routed = routed.select("path", "Entity", "modified_at", F.col("route").alias("family"))
-    return inp.ledger_files.join(routed, "path", "inner")
+    return inp.spread(inp.ledger_files.join(routed, "path", "inner"), "ledger_files")
 
 
 def family_records(inp: Inputs, fam: Family, check: bool = True) -> DataFrame:
@@ -273,26 +273,30 @@ def ledger_month_format_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def ledger_unseen_rows(spark: SparkSession, root: str) -> DataFrame:
     """Per GL delivery, the records whose key and values match no version of earlier deliveries."""
-    batch = ledger_batch(Inputs(spark, root), GL)
-    result = in_memory_history(target(GL), batch)
+    inp = Inputs(spark, root)
+    result = in_memory_history(target(GL), ledger_batch(inp, GL), ledger_deliveries(inp, GL))
     return result.inserted.select("path", "record_no", "src_hash_key", "src_hash_diff", "load_dts")
 
 
 def gl_history(spark: SparkSession, root: str) -> DataFrame:
-    return in_memory_history(target(GL), ledger_batch(Inputs(spark, root), GL)).history
+    """The GL history that loading every GL delivery produces, computed without writing it."""
+    inp = Inputs(spark, root)
+    return in_memory_history(target(GL), ledger_batch(inp, GL), ledger_deliveries(inp, GL)).history
 
 
 def ledger_next_version_time(spark: SparkSession, root: str) -> DataFrame:
     """For every GL version, the load time of the next later version of the same key."""
-    batch = ledger_batch(Inputs(spark, root), GL)
-    appended = H.scd2_append_close(batch, None, parts=["Entity"], t="load_dts", close=False).history
+    inp = Inputs(spark, root)
+    appended = H.scd2_append_close(ledger_batch(inp, GL), None, parts=["Entity"], t="load_dts", close=False,
+                                   deliveries=ledger_deliveries(inp, GL)).history
     return H.next_version_time(appended).select("Entity", "src_hash_key", "src_hash_diff", "load_dts", "next_load_dts")
 
 
 def ledger_close_superseded(spark: SparkSession, root: str) -> DataFrame:
     """Closes every appended GL version that has a later version of its key."""
-    batch = ledger_batch(Inputs(spark, root), GL)
-    appended = H.scd2_append_close(batch, None, parts=["Entity"], t="load_dts", close=False).history
+    inp = Inputs(spark, root)
+    appended = H.scd2_append_close(ledger_batch(inp, GL), None, parts=["Entity"], t="load_dts", close=False,
+                                   deliveries=ledger_deliveries(inp, GL)).history
     return H.close_superseded(appended).select("Entity", "src_hash_key", "src_hash_diff", "load_dts",
                                                "scd_active", "scd_end")
 
@@ -301,7 +305,7 @@ def ledger_load_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per GL delivery: its records, the history rows before it and the rows it inserts."""
     inp = Inputs(spark, root)
     batch = ledger_batch(inp, GL)
-    result = in_memory_history(target(GL), batch)
+    result = in_memory_history(target(GL), batch, ledger_deliveries(inp, GL))
     files = family_files(inp, "gl").select("path", "Entity", F.col("modified_at").cast("timestamp").alias("load_dts"))
     src = batch.groupBy("path").agg(F.count(F.lit(1)).alias("source_rows"))
     new = result.inserted.groupBy("path").agg(F.count(F.lit(1)).alias("new_rows"))

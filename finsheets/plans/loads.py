@@ -50,9 +50,10 @@ def stored_columns(target: Target, df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def compute(target: Target, batch: DataFrame, history: DataFrame | None) -> H.MergeResult:
+def compute(target: Target, batch: DataFrame, history: DataFrame | None,
+            deliveries: DataFrame | None = None) -> H.MergeResult:
     fn = STRATEGIES[target.strategy]
-    return fn(batch, history, parts=["Entity"], t=target.load_time, delivery="path")
+    return fn(batch, history, parts=["Entity"], t=target.load_time, delivery="path", deliveries=deliveries)
 
 
 def apply_batch(spark: SparkSession, target: Target, table_path: str, batch: DataFrame,
@@ -77,15 +78,15 @@ def apply_batch(spark: SparkSession, target: Target, table_path: str, batch: Dat
         history = read_table(spark, table_path, target.schema)
         scope = fresh.select(*target.partition_by).distinct()
         touched = history.join(scope, list(target.partition_by), "left_semi")
-        result = compute(target, fresh, touched)
+        result = compute(target, fresh, touched, pending)
         new_history = stage(spark, stored_columns(target, result.history), f"{target.name}-staged")
     else:
-        new_history = stored_columns(target, compute(target, fresh, None).history)
+        new_history = stored_columns(target, compute(target, fresh, None, pending).history)
     replace_partitions(spark, new_history, table_path, list(target.partition_by))
     append_log(spark, table_path, pending)
     return read_table(spark, table_path, target.schema)
 
 
-def in_memory_history(target: Target, batch: DataFrame) -> H.MergeResult:
+def in_memory_history(target: Target, batch: DataFrame, deliveries: DataFrame | None = None) -> H.MergeResult:
     """The history that loading ``batch`` into an empty table produces, without writing it."""
-    return compute(target, batch, None)
+    return compute(target, batch, None, deliveries)

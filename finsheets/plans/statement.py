@@ -87,7 +87,7 @@ def sheet_rows_of(inp: Inputs, spec: SheetSpec, feeds: tuple[str, ...] = ("A", "
     """Rows of the spec's sheet of every routed workbook, with the delivery columns."""
     books = feed_workbooks(inp.landing_files, feeds).select(
         "path", "Entity", "feed", "Year", "year_text", "modified_at", F.col(spec.sheet_col).alias("sheet"))
-    return pick_sheet_rows(inp.sheet_rows, books)
+    return inp.spread(pick_sheet_rows(inp.sheet_rows, books), "sheet_rows")
 
 
 def block_sheet_rows(inp: Inputs, spec: SheetSpec, feeds: tuple[str, ...] = ("A", "E", "P"),

@@ -45,6 +45,14 @@ class Inputs:
             out.memo = self.memo
         return out
 
+    def spread(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` spread round-robin over the session's parallelism when table ``name``
+        is read in fewer splits than there are cores (a single large file or row
+        group); a table that already arrives in many splits is left as it is."""
+        want = self.spark.sparkContext.defaultParallelism
+        have = self.remember(("splits", name, name in self.overrides), lambda: getattr(self, name).rdd.getNumPartitions())
+        return df.repartition(want) if have < want else df
+
     def remember(self, key, compute):
         """A value computed once per snapshot (such as a checked table size)."""
         if key not in self.memo:
