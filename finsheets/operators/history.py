@@ -299,6 +299,19 @@ def scd2_append_close(batch: DataFrame, history: DataFrame | None = None, *, par
                        deliveries=None, batch=b)
 
 
+def stamp_versions(df: DataFrame, load_ts, start=None, with_load_dts: bool = False) -> DataFrame:
+    """New versions: active, starting at ``start`` (default the load time), open end.
+
+    ``load_ts`` is read once for the whole batch; ``with_load_dts`` also adds
+    the load time as ``load_dts`` (ledger tables).
+    """
+    ts = load_ts if isinstance(load_ts, Column) else F.lit(load_ts).cast("timestamp")
+    cols = {"scd_active": F.lit(True), "scd_start": ts if start is None else start, "scd_end": open_end()}
+    if with_load_dts:
+        cols["load_dts"] = ts
+    return df.withColumns(cols)
+
+
 def next_version_time(versions: DataFrame, parts: list[str] = ("Entity",), t: str = "load_dts") -> DataFrame:
     """Adds ``next_load_dts``: the smallest later load time of a version of the same key.
 

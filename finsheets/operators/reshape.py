@@ -27,6 +27,18 @@ def unpivot_periods(df: DataFrame, ids: list[str], periods: list[str], name_col:
     return unpivot_columns(df, ids, {p: F.col(f"`{p}`") for p in periods}, name_col, value_col)
 
 
+def union_all(frames: list[DataFrame], schema=None, spark=None) -> DataFrame:
+    """Appends frames by position, keeping duplicates; an empty list gives an empty frame."""
+    if not frames:
+        if schema is None or spark is None:
+            raise ValueError("an empty union needs a schema and a session")
+        return spark.createDataFrame([], schema)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.union(f)
+    return out
+
+
 def attach_cell(df: DataFrame, rows: DataFrame, row_no: int, column: int, name: str,
                 on: list[str] = ("path", "sheet")) -> DataFrame:
     """Copies one cell (by row and column number) of each sheet onto every row of ``df``.

@@ -127,13 +127,14 @@ FROM facts GROUP BY path, Entity, feed, Year, Line_No, Dimension, Month HAVING c
 """
 
 RESTATEMENT_CHANGES = f"""
-WITH facts AS ({STATEMENT_FACTS}),
+WITH {_FEED_BOOKS}, facts AS ({STATEMENT_FACTS}),
 unique_facts AS (
   SELECT path, Entity, feed, Year, Line_No, Dimension, Month, any_value(Account) AS Account, any_value(Amount) AS Amount
   FROM facts GROUP BY path, Entity, feed, Year, Line_No, Dimension, Month HAVING count(*) = 1
 ),
 deliveries AS (
-  SELECT DISTINCT f.path, f.Entity, f.feed, f.Year, l.modified_at FROM facts f JOIN landing_files l ON f.path = l.path
+  SELECT b.path, b.Entity, b.feed, b.Year, b.modified_at FROM books b
+  WHERE EXISTS (SELECT 1 FROM workbook_sheets w WHERE w.path = b.path AND w.sheet = b.statement_sheet)
 ),
 pairs AS (
   SELECT path AS new_path,

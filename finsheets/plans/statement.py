@@ -90,6 +90,14 @@ def sheet_rows_of(inp: Inputs, spec: SheetSpec, feeds: tuple[str, ...] = ("A", "
     return inp.spread(pick_sheet_rows(inp.sheet_rows, books), "sheet_rows")
 
 
+def sheet_deliveries(inp: Inputs, spec: SheetSpec, feeds: tuple[str, ...] = ("A", "E", "P")) -> DataFrame:
+    """Routed workbooks that hold the spec's sheet: ``path, Entity, feed, Year, modified_at``."""
+    books = feed_workbooks(inp.landing_files, feeds).select(
+        "path", "Entity", "feed", "Year", "modified_at", F.col(spec.sheet_col).alias("sheet"))
+    present = inp.workbook_sheets.select("path", "sheet").distinct()
+    return books.join(present, ["path", "sheet"], "left_semi").drop("sheet")
+
+
 def block_sheet_rows(inp: Inputs, spec: SheetSpec, feeds: tuple[str, ...] = ("A", "E", "P"),
                      per_block: bool = False) -> DataFrame:
     """Sheet rows inside the layout's blocks; once per row, or once per row and block."""
@@ -220,36 +228,50 @@ def duplicate_keys_in_delivery(spark: SparkSession, root: str) -> DataFrame:
     return grouped.filter(F.col("n_facts") > 1)
 
 
-def restatement_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Statement amounts or account labels that a restated delivery changed, old and new.
+def changes_between_deliveries(inp: Inputs, spec: SheetSpec, tracked: tuple[str, ...]) -> DataFrame:
+    """Facts that a delivery changed compared with the delivery before it, old and new.
 
-    Each delivery of an entity, feed and year is compared with the one before
-    it (by ``modified_at``, then path) on ``(Line_No, Dimension, Month)``,
-    NULL-safely, using only keys that occur once in both deliveries.
+    Each delivery of an entity, feed and year (a workbook holding the spec's
+    sheet) is compared with the previous one by ``modified_at``, then path,
+    on ``(Line_No, Dimension, Month)`` NULL-safely, using only keys that
+    occur once in both deliveries; a key is reported when any ``tracked``
+    column differs (NULL-safe).
     """
-    inp = Inputs(spark, root)
-    f = facts(inp, STATEMENT)
+    f = facts(inp, spec)
     key = ["Line_No", "Dimension", "Month"]
     unique = (f.groupBy("path", "Entity", "feed", "Year", *key)
-               .agg(F.count(F.lit(1)).alias("n"), F.first("Account").alias("Account"),
-                    F.first("Amount").alias("Amount"))
+               .agg(F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in tracked])
                .filter(F.col("n") == 1).drop("n"))
-    deliveries = f.select("path", "Entity", "feed", "Year").distinct()
-    modified = inp.landing_files.select("path", "modified_at")
+    deliveries = sheet_deliveries(inp, spec)
     w = Window.partitionBy("Entity", "feed", "Year").orderBy("modified_at", "path")
-    pairs = (deliveries.join(modified, "path")
+    pairs = (deliveries
              .withColumn("old_path", F.lag("path").over(w))
              .filter(F.col("old_path").isNotNull())
              .select(F.col("path").alias("new_path"), "old_path"))
     new = unique.join(pairs, unique["path"] == pairs["new_path"]).drop("path")
     old = unique.select(F.col("path").alias("old_path"), *[F.col(k).alias(f"o_{k}") for k in key],
-                        F.col("Account").alias("old_account"), F.col("Amount").alias("old_amount"))
+                        *[F.col(c).alias(f"old_{c.lower()}") for c in tracked])
     cond = [new["old_path"] == old["old_path"]] + [new[k].eqNullSafe(old[f"o_{k}"]) for k in key]
     j = new.join(old, cond, "inner")
-    changed = ~(F.col("Account").eqNullSafe(F.col("old_account"))) | ~(F.col("Amount").eqNullSafe(F.col("old_amount")))
-    return j.filter(changed).select(
-        "Entity", "feed", "Year", "Line_No", "Dimension", "Month",
-        "old_account", F.col("Account").alias("new_account"),
-        "old_amount", F.col("Amount").alias("new_amount"),
-        new["old_path"].alias("old_path"), "new_path",
-    )
+    changed = F.lit(False)
+    for c in tracked:
+        changed = changed | ~F.col(c).eqNullSafe(F.col(f"old_{c.lower()}"))
+    pairs_out = []
+    for c in tracked:
+        pairs_out += [F.col(f"old_{c.lower()}"), F.col(c).alias(f"new_{c.lower()}")]
+    return j.filter(changed).select("Entity", "feed", "Year", *key, *pairs_out,
+                                    new["old_path"].alias("old_path"), "new_path")
+
+
+def restatement_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Statement amounts or account labels that a restated delivery changed, old and new."""
+    out = changes_between_deliveries(Inputs(spark, root), STATEMENT, ("Account", "Amount"))
+    return out.select("Entity", "feed", "Year", "Line_No", "Dimension", "Month", "old_account", "new_account",
+                      "old_amount", "new_amount", "old_path", "new_path")
+
+
+def cost_restatement_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Cost amounts, items or units that a restated cost sheet changed, old and new."""
+    out = changes_between_deliveries(Inputs(spark, root), COST, ("Items", "Unit", "Amount"))
+    return out.select("Entity", "feed", "Year", "Line_No", "Dimension", "Month", "old_items", "new_items",
+                      "old_unit", "new_unit", "old_amount", "new_amount", "old_path", "new_path")

@@ -122,3 +122,49 @@ def rewrite_table(spark: SparkSession, df: DataFrame, path: str, partition_by=()
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(fresh), current):
         raise RuntimeError(f"could not move the rewritten table into {path}")
     return aside
+
+
+# ---------------------------------------------------------------- catalog tables and views
+
+def scan_table(spark: SparkSession, name: str) -> DataFrame:
+    """Every row of a catalog table or temporary view."""
+    return spark.table(name)
+
+
+def create_table(spark: SparkSession, name: str, schema: T.StructType, location: str, comment: str = "",
+                 replace: bool = False, partition_by: tuple[str, ...] = ()) -> None:
+    """Creates a typed external Parquet table at ``location`` (dropping it first with ``replace``)."""
+    if replace:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    text = comment.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{parts} "
+              f"COMMENT '{text}' LOCATION '{location}'")
+
+
+def append_table(df: DataFrame, name: str) -> None:
+    """Appends by column name, creating the table on first use."""
+    df.write.mode("append").saveAsTable(name)
+
+
+def insert_columns(spark: SparkSession, df: DataFrame, name: str, columns: list[str]) -> None:
+    """Inserts ``df`` into an existing table through an explicit column list."""
+    view = f"_insert_{uuid.uuid4().hex[:12]}"
+    with staged_view(df.select(*columns), view):
+        cols = ", ".join(f"`{c}`" for c in columns)
+        spark.sql(f"INSERT INTO {name} ({cols}) SELECT {cols} FROM {view}")
+
+
+class staged_view:
+    """Publishes a DataFrame to SQL as a temporary view for the duration of a block."""
+
+    def __init__(self, df: DataFrame, name: str):
+        self.df, self.name = df, name
+
+    def __enter__(self) -> DataFrame:
+        self.df.createOrReplaceTempView(self.name)
+        return self.df
+
+    def __exit__(self, *exc) -> None:
+        self.df.sparkSession.catalog.dropTempView(self.name)

@@ -135,3 +135,49 @@ def test_period_cell_number_form(spark):
     df = spark.createDataFrame([({"kind": "number", "value": "2024.1"},), ({"kind": "text", "value": "2024.02"},)],
                                "c struct<kind:string,value:string>")
     assert [r[0] for r in df.select(ranges.period_text(F.col("c"))).collect()] == ["2024.10", "2024.02"]
+
+
+def test_cost_restatement_changes_between_deliveries(spark):
+    later = "/landing/finance/C0300/20240418_Data_A2023.xlsx"
+    inp = statement_snapshot(spark)
+    rows = inp.sheet_rows.filter("sheet = 'CostA2023'").withColumn("path", F.lit(later))
+    changed = rows.withColumn("cells", F.when(F.col("row_no") == 6, F.array(
+        F.lit(None).cast("struct<kind:string,value:string>"),
+        F.struct(F.lit("number").alias("kind"), F.lit("1").alias("value")),
+        F.struct(F.lit("text").alias("kind"), F.lit("North").alias("value")),
+        F.struct(F.lit("text").alias("kind"), F.lit("Power").alias("value")),
+        F.struct(F.lit("text").alias("kind"), F.lit("MWh").alias("value")))).otherwise(F.col("cells")))
+    import datetime as dt
+    landing = inp.landing_files.unionByName(spark.createDataFrame(
+        [(later, later.rsplit("/", 1)[-1], 100, dt.datetime(2024, 4, 18))],
+        "path string, file_name string, size_bytes bigint, modified_at timestamp"))
+    sheets = inp.workbook_sheets.unionByName(spark.createDataFrame([(later, 1, "CostA2023", False)],
+                                                                   "path string, sheet_index int, sheet string, hidden boolean"))
+    both = inp.with_tables(landing_files=landing, workbook_sheets=sheets, sheet_rows=inp.sheet_rows.unionByName(changed))
+    out = statement.changes_between_deliveries(both, statement.COST, ("Items", "Unit", "Amount")).collect()
+    assert {(r.Month, r.old_unit, r.new_unit, str(r.old_amount), str(r.new_amount)) for r in out if r.Month == "Jan"} == \
+        {("Jan", "kWh", "MWh", "12.5000", "0.0000")}
+    assert len(out) == 31
+
+
+def test_rate_history_as_of_uses_deactivation_time(spark):
+    import datetime as dt
+    from finsheets.plans.rates import RATE_TARGET, rate_batch, rate_deliveries
+    from finsheets.plans.loads import in_memory_history
+    later = "/landing/finance/C0300/Exchange rate 2025 (revised).xlsx"
+    inp = rate_snapshot(spark)
+    revised = inp.sheet_rows.filter("sheet = '2025'").withColumn("path", F.lit(later)).withColumn(
+        "cells", F.when(F.col("row_no") == 4, F.array(
+            F.struct(F.lit("text").alias("kind"), F.lit("Jan").alias("value")),
+            *[F.struct(F.lit("number").alias("kind"), F.lit(v).alias("value")) for v in ["33", "34", "33.5", "36", "38", "36.5"]]
+        )).otherwise(F.col("cells")))
+    landing = inp.landing_files.unionByName(spark.createDataFrame(
+        [(later, later.rsplit("/", 1)[-1], 100, dt.datetime(2025, 3, 1))],
+        "path string, file_name string, size_bytes bigint, modified_at timestamp"))
+    sheets = inp.workbook_sheets.unionByName(spark.createDataFrame([(later, 0, "2025", False)],
+                                                                   "path string, sheet_index int, sheet string, hidden boolean"))
+    both = inp.with_tables(landing_files=landing, workbook_sheets=sheets, sheet_rows=inp.sheet_rows.unionByName(revised))
+    h = in_memory_history(RATE_TARGET, rate_batch(both), rate_deliveries(both)).history
+    sell = h.filter("Currency = 'EUR' AND Currency_Type = 'Sell'").collect()
+    assert {(str(r.Conversion_Rate), r.scd_active) for r in sell} == {("37.0000000000", False), ("38.0000000000", True)}
+    assert h.filter("scd_active").count() == 6 and h.count() == 7
