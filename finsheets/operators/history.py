@@ -38,7 +38,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from finsheets.functions.names import open_end
 
@@ -46,17 +45,6 @@ KEY = "src_hash_key"
 DIFF = "src_hash_diff"
 SEQ = "_seq"
 
-HISTORY_FIELDS = [
-    T.StructField("scd_active", T.BooleanType()),
-    T.StructField("scd_start", T.TimestampType()),
-    T.StructField("scd_end", T.TimestampType()),
-    T.StructField(KEY, T.StringType()),
-    T.StructField(DIFF, T.StringType()),
-    T.StructField("load_path", T.StringType()),
-    T.StructField("closed_by", T.StringType()),
-]
-
-
 @dataclass
 class MergeResult:
     """The new history and the intermediate tables that audits read."""

@@ -43,9 +43,6 @@ class Family:
     month: str
     year: str
 
-    def output_columns(self) -> list[str]:
-        return ["Entity", *self.columns]
-
 
 GL = Family("gl",
             ("gl_account_number", "gl_account_name", "gl_month", "gl_year", "gl_amount", "gl_src"),

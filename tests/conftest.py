@@ -9,7 +9,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(__file__))
 
-from finsheets.session import local_session  # noqa: E402
+from finsheets.session import local_session
 
 TABLES = ("landing_files", "workbook_sheets", "sheet_rows", "ledger_files", "sheet_layouts")
 
