@@ -236,31 +236,35 @@ def changes_between_deliveries(inp: Inputs, spec: SheetSpec, tracked: tuple[str,
     on ``(Line_No, Dimension, Month)`` NULL-safely, using only keys that
     occur once in both deliveries; a key is reported when any ``tracked``
     column differs (NULL-safe).
+
+    Keys are counted per delivery with a partial aggregate and the
+    once-only facts kept by a semi-join; a window over each key's deliveries
+    then pairs a fact with its predecessor, which must sit in the
+    immediately preceding delivery.  No delivery is joined with itself.
     """
     f = facts(inp, spec)
     key = ["Line_No", "Dimension", "Month"]
-    unique = (f.groupBy("path", "Entity", "feed", "Year", *key)
-               .agg(F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in tracked])
-               .filter(F.col("n") == 1).drop("n"))
+    counts = (f.groupBy("path", *key).agg(F.count(F.lit(1)).alias("_n"))
+               .filter(F.col("_n") == 1).select(F.col("path").alias("_p"), *[F.col(k).alias(f"_{k}") for k in key]))
+    cond = [f["path"] == counts["_p"]] + [f[k].eqNullSafe(counts[f"_{k}"]) for k in key]
+    unique = f.join(counts, cond, "left_semi")
     deliveries = sheet_deliveries(inp, spec)
-    w = Window.partitionBy("Entity", "feed", "Year").orderBy("modified_at", "path")
-    pairs = (deliveries
-             .withColumn("old_path", F.lag("path").over(w))
-             .filter(F.col("old_path").isNotNull())
-             .select(F.col("path").alias("new_path"), "old_path"))
-    new = unique.join(pairs, unique["path"] == pairs["new_path"]).drop("path")
-    old = unique.select(F.col("path").alias("old_path"), *[F.col(k).alias(f"o_{k}") for k in key],
-                        *[F.col(c).alias(f"old_{c.lower()}") for c in tracked])
-    cond = [new["old_path"] == old["old_path"]] + [new[k].eqNullSafe(old[f"o_{k}"]) for k in key]
-    j = new.join(old, cond, "inner")
+    order = Window.partitionBy("Entity", "feed", "Year").orderBy("modified_at", "path")
+    chain = (deliveries.withColumn("_seq", F.row_number().over(order))
+             .withColumn("old_path", F.lag("path").over(order))
+             .select("path", "_seq", "old_path"))
+    u = unique.join(chain, "path", "inner")
+    w = Window.partitionBy("Entity", "feed", "Year", *key).orderBy("_seq")
+    with_prev = u.withColumns({"_prev_path": F.lag("path").over(w),
+                               **{f"old_{c.lower()}": F.lag(c).over(w) for c in tracked}})
     changed = F.lit(False)
     for c in tracked:
         changed = changed | ~F.col(c).eqNullSafe(F.col(f"old_{c.lower()}"))
     pairs_out = []
     for c in tracked:
         pairs_out += [F.col(f"old_{c.lower()}"), F.col(c).alias(f"new_{c.lower()}")]
-    return j.filter(changed).select("Entity", "feed", "Year", *key, *pairs_out,
-                                    new["old_path"].alias("old_path"), "new_path")
+    matched = with_prev.filter((F.col("_prev_path") == F.col("old_path")) & changed)
+    return matched.select("Entity", "feed", "Year", *key, *pairs_out, "old_path", F.col("path").alias("new_path"))
 
 
 def restatement_changes(spark: SparkSession, root: str) -> DataFrame:
