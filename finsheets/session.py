@@ -30,7 +30,13 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "finsh
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        .config("spark.driver.memory", "8g")
+        .config("spark.driver.memory", "16g")
+        # Keep the status store small: long sessions run many large plans.
+        .config("spark.sql.ui.retainedExecutions", "20")
+        .config("spark.ui.retainedJobs", "100")
+        .config("spark.ui.retainedStages", "200")
+        .config("spark.ui.retainedTasks", "5000")
+        .config("spark.ui.dagGraph.retainedRootRDDs", "100")
     )
     for k, v in (extra or {}).items():
         builder = builder.config(k, v)
