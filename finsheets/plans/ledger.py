@@ -133,7 +133,7 @@ def load_ledger(spark: SparkSession, inp: Inputs, fam: Family, table_path: str)
 def _load_job(spark: SparkSession, root: str, fam: Family) -> DataFrame:
     t = target(fam)
     table = work_dir(spark, t.name)
-    return load_ledger(spark, Inputs(spark, root), fam, table).select(*t.columns)
+    return load_ledger(spark, Inputs.of(spark, root), fam, table).select(*t.columns)
 
 
 def gl_ledger_load(spark: SparkSession, root: str) -> DataFrame:
@@ -181,7 +181,7 @@ def refresh_ledger(spark: SparkSession, inp: Inputs, fam: Family, table_path: st
 def _refresh_job(spark: SparkSession, root: str, fam: Family) -> DataFrame:
     t = target(fam)
     table = work_dir(spark, f"{fam.name}_refresh")
-    return refresh_ledger(spark, Inputs(spark, root), fam, table).select(*t.columns)
+    return refresh_ledger(spark, Inputs.of(spark, root), fam, table).select(*t.columns)
 
 
 def gl_ledger_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -203,19 +203,19 @@ def ps_ledger_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def read_csv_file(spark: SparkSession, root: str) -> DataFrame:
     """Every delivered ledger CSV file parsed into fields, one row per record and column."""
-    inp = Inputs(spark, root)
+    inp = Inputs.of(spark, root)
     return csv_fields(inp.ledger_files.select("path", "content"))
 
 
 def read_gl_family(spark: SparkSession, root: str) -> DataFrame:
     """All GL deliveries as one all-string table, columns matched by header name."""
-    recs = family_records(Inputs(spark, root), GL)
+    recs = family_records(Inputs.of(spark, root), GL)
     return recs.select("path", *GL.columns)
 
 
 def csv_header_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Ledger files whose header differs from their family's standard column order."""
-    files = family_files(Inputs(spark, root))
+    files = family_files(Inputs.of(spark, root))
     heads = header_of(files.select("path", "content")).join(files.select("path", "family"), "path")
     std = F.create_map(*[x for f in FAMILIES.values() for x in (F.lit(f.name), F.array(*[F.lit(c) for c in f.columns]))])
     standard = F.element_at(std, F.col("family"))
@@ -226,7 +226,7 @@ def csv_header_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 def ledger_cast_errors(spark: SparkSession, root: str) -> DataFrame:
     """Ledger fields that do not cast to their target type, and months outside 1-12."""
-    inp = Inputs(spark, root)
+    inp = Inputs.of(spark, root)
     files = family_files(inp)
     fields = csv_fields(files.select("path", "content"))
     int_cols = sorted({c for f in FAMILIES.values() for c in f.ints})
@@ -248,7 +248,7 @@ def ledger_cast_errors(spark: SparkSession, root: str) -> DataFrame:
 
 def ps_multi_plant_keys(spark: SparkSession, root: str) -> DataFrame:
     """PS keys that carry several plants in one file, which the plant-less key merges."""
-    recs = family_records(Inputs(spark, root), PS)
+    recs = family_records(Inputs.of(spark, root), PS)
     keys = ["ps_account", "ps_product", "ps_month", "ps_year", "ps_src"]
     g = recs.groupBy("path", *keys).agg(
         F.array_sort(F.collect_set("ps_plant")).alias("plants"),
@@ -258,7 +258,7 @@ def ps_multi_plant_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def ledger_month_format_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """GL keys split in two because the month is written with and without a leading zero."""
-    recs = family_records(Inputs(spark, root), GL)
+    recs = family_records(Inputs.of(spark, root), GL)
     month = parse_int(F.col("gl_month"))
     g = (recs.filter(month.isNotNull())
              .groupBy("Entity", "gl_account_number", "gl_year", "gl_src", month.alias("month"))
@@ -270,20 +270,20 @@ def ledger_month_format_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def ledger_unseen_rows(spark: SparkSession, root: str) -> DataFrame:
     """Per GL delivery, the records whose key and values match no version of earlier deliveries."""
-    inp = Inputs(spark, root)
+    inp = Inputs.of(spark, root)
     result = in_memory_history(target(GL), ledger_batch(inp, GL), ledger_deliveries(inp, GL))
     return result.inserted.select("path", "record_no", "src_hash_key", "src_hash_diff", "load_dts")
 
 
 def gl_history(spark: SparkSession, root: str) -> DataFrame:
     """The GL history that loading every GL delivery produces, computed without writing it."""
-    inp = Inputs(spark, root)
+    inp = Inputs.of(spark, root)
     return in_memory_history(target(GL), ledger_batch(inp, GL), ledger_deliveries(inp, GL)).history
 
 
 def ledger_next_version_time(spark: SparkSession, root: str) -> DataFrame:
     """For every GL version, the load time of the next later version of the same key."""
-    inp = Inputs(spark, root)
+    inp = Inputs.of(spark, root)
     appended = H.scd2_append_close(ledger_batch(inp, GL), None, parts=["Entity"], t="load_dts", close=False,
                                    deliveries=ledger_deliveries(inp, GL)).history
     return H.next_version_time(appended).select("Entity", "src_hash_key", "src_hash_diff", "load_dts", "next_load_dts")
@@ -291,7 +291,7 @@ def ledger_next_version_time(spark: SparkSession, root: str) -> DataFrame:
 
 def ledger_close_superseded(spark: SparkSession, root: str) -> DataFrame:
     """Closes every appended GL version that has a later version of its key."""
-    inp = Inputs(spark, root)
+    inp = Inputs.of(spark, root)
     appended = H.scd2_append_close(ledger_batch(inp, GL), None, parts=["Entity"], t="load_dts", close=False,
                                    deliveries=ledger_deliveries(inp, GL)).history
     return H.close_superseded(appended).select("Entity", "src_hash_key", "src_hash_diff", "load_dts",
@@ -300,7 +300,7 @@ def ledger_close_superseded(spark: SparkSession, root: str) -> DataFrame:
 
 def ledger_load_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per GL delivery: its records, the history rows before it and the rows it inserts."""
-    inp = Inputs(spark, root)
+    inp = Inputs.of(spark, root)
     batch = ledger_batch(inp, GL)
     result = in_memory_history(target(GL), batch, ledger_deliveries(inp, GL))
     files = family_files(inp, "gl").select("path", "Entity", F.col("modified_at").cast("timestamp").alias("load_dts"))
@@ -362,7 +362,7 @@ def cluster_table(spark: SparkSession, path: str, schema: T.StructType, columns:
 def _gl_table(spark: SparkSession, root: str) -> tuple[str, Target]:
     t = target(GL)
     table = work_dir(spark, t.name)
-    load_ledger(spark, Inputs(spark, root), GL, table)
+    load_ledger(spark, Inputs.of(spark, root), GL, table)
     return table, t
 
 

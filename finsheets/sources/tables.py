@@ -39,6 +39,11 @@ class Inputs:
             return read_input(self.spark, self.root, name)
         raise AttributeError(name)
 
+    @classmethod
+    def of(cls, spark: SparkSession, source) -> "Inputs":
+        """``source`` as a snapshot: a folder of input tables, or an ``Inputs`` already built."""
+        return source if isinstance(source, Inputs) else cls(spark, source)
+
     def with_tables(self, **tables: DataFrame) -> "Inputs":
         out = Inputs(self.spark, self.root, {**self.overrides, **tables})
         if "sheet_layouts" not in tables:
