@@ -90,12 +90,12 @@ def pick_sheet_rows(sheet_rows: DataFrame, wanted: DataFrame, sheet_col: str = "
 
 def routed_files(spark: SparkSession, root: str) -> DataFrame:
     """Each landed file with every load route that its name matches."""
-    return route_files(Inputs(spark, root).landing_files).select("path", "Entity", "route")
+    return route_files(Inputs.of(spark, root).landing_files).select("path", "Entity", "route")
 
 
 def delivery_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Every statement workbook delivery with feed, year, date and the expected sheets it holds."""
-    inp = Inputs(spark, root)
+    inp = Inputs.of(spark, root)
     books = feed_workbooks(inp.landing_files)
     present = sheets_present(inp.workbook_sheets)
     stmt = present.select("path", F.col("sheet").alias("statement_sheet"), F.lit(True).alias("has_statement"))
@@ -113,13 +113,13 @@ def delivery_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def first_matching_file(spark: SparkSession, root: str) -> DataFrame:
     """Per entity and route, the first file in listing (code-point name) order."""
-    routed = route_files(Inputs(spark, root).landing_files).filter(F.col("route") != "none")
+    routed = route_files(Inputs.of(spark, root).landing_files).filter(F.col("route") != "none")
     return first_file(routed, ["Entity", "route"]).select("Entity", "route", "path", "n_files")
 
 
 def latest_delivery_per_feed_year(spark: SparkSession, root: str) -> DataFrame:
     """Per entity, feed and year, the delivery whose file name sorts last."""
-    inp = Inputs(spark, root)
+    inp = Inputs.of(spark, root)
     books = feed_workbooks(inp.landing_files)
     present = sheets_present(inp.workbook_sheets).withColumnRenamed("sheet", "statement_sheet")
     with_sheet = books.join(present, ["path", "statement_sheet"], "left_semi")
@@ -161,13 +161,13 @@ def workbook_errors(landing: DataFrame, workbook_sheets: DataFrame) -> DataFrame
 
 def read_errors(spark: SparkSession, root: str) -> DataFrame:
     """Every routed workbook that cannot be read or lacks an expected sheet."""
-    inp = Inputs(spark, root)
+    inp = Inputs.of(spark, root)
     return workbook_errors(inp.landing_files, inp.workbook_sheets)
 
 
 def read_sheet(spark: SparkSession, root: str) -> DataFrame:
     """The statement sheet of every routed workbook, chosen by exact name, rows as decoded."""
-    inp = Inputs(spark, root)
+    inp = Inputs.of(spark, root)
     books = feed_workbooks(inp.landing_files).select("path", F.col("statement_sheet").alias("sheet"))
     rows = pick_sheet_rows(inp.sheet_rows, books)
     return rows.select("path", "sheet", "sheet_index", "row_no", "cells")

@@ -162,23 +162,23 @@ FACT_COLUMNS = {
 
 def statement_facts(spark: SparkSession, root: str) -> DataFrame:
     """Statement blocks of every feed A, E and P workbook, cleaned and unpivoted to facts."""
-    return facts(Inputs(spark, root), STATEMENT).select(*FACT_COLUMNS["statement"])
+    return facts(Inputs.of(spark, root), STATEMENT).select(*FACT_COLUMNS["statement"])
 
 
 def cost_facts(spark: SparkSession, root: str) -> DataFrame:
     """Cost blocks of every feed A, E and P workbook, cleaned and unpivoted to facts."""
-    return facts(Inputs(spark, root), COST).select(*FACT_COLUMNS["cost"])
+    return facts(Inputs.of(spark, root), COST).select(*FACT_COLUMNS["cost"])
 
 
 def statement_hashes(spark: SparkSession, root: str) -> DataFrame:
     """The business-key and tracked-attribute hashes of every statement fact."""
-    f = with_hashes(facts(Inputs(spark, root), STATEMENT), STATEMENT)
+    f = with_hashes(facts(Inputs.of(spark, root), STATEMENT), STATEMENT)
     return f.select("path", "row_no", "Month", "src_hash_key", "src_hash_diff")
 
 
 def layout_block_rows(spark: SparkSession, root: str) -> DataFrame:
     """Statement and cost sheet rows that fall inside their layout's blocks, per block."""
-    inp = Inputs(spark, root)
+    inp = Inputs.of(spark, root)
     parts = []
     for spec in (STATEMENT, COST):
         rows = block_sheet_rows(inp, spec, per_block=True)
@@ -194,17 +194,17 @@ def rejected_rows(inp: Inputs, spec: SheetSpec) -> DataFrame:
 
 def statement_rejected_rows(spark: SparkSession, root: str) -> DataFrame:
     """Statement block rows that the cleaning rules drop, with the reason."""
-    return rejected_rows(Inputs(spark, root), STATEMENT)
+    return rejected_rows(Inputs.of(spark, root), STATEMENT)
 
 
 def cost_rejected_rows(spark: SparkSession, root: str) -> DataFrame:
     """Cost block rows that the cleaning rules drop, with the first reason that applies."""
-    return rejected_rows(Inputs(spark, root), COST)
+    return rejected_rows(Inputs.of(spark, root), COST)
 
 
 def block_coverage_report(spark: SparkSession, root: str) -> DataFrame:
     """Per sheet and block: present and kept rows and the first and last present row."""
-    inp = Inputs(spark, root)
+    inp = Inputs.of(spark, root)
     parts = []
     for spec in (STATEMENT, COST):
         rows = block_sheet_rows(inp, spec, per_block=True)
@@ -220,7 +220,7 @@ def block_coverage_report(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_keys_in_delivery(spark: SparkSession, root: str) -> DataFrame:
     """Business keys that occur more than once within one statement delivery."""
-    f = facts(Inputs(spark, root), STATEMENT)
+    f = facts(Inputs.of(spark, root), STATEMENT)
     grouped = f.groupBy("path", "Entity", "feed", "Year", "Line_No", "Dimension", "Month").agg(
         F.count(F.lit(1)).alias("n_facts"),
         F.count_distinct(F.struct("Account", "Amount")).alias("n_distinct"),
@@ -269,13 +269,13 @@ def changes_between_deliveries(inp: Inputs, spec: SheetSpec, tracked: tuple[str,
 
 def restatement_changes(spark: SparkSession, root: str) -> DataFrame:
     """Statement amounts or account labels that a restated delivery changed, old and new."""
-    out = changes_between_deliveries(Inputs(spark, root), STATEMENT, ("Account", "Amount"))
+    out = changes_between_deliveries(Inputs.of(spark, root), STATEMENT, ("Account", "Amount"))
     return out.select("Entity", "feed", "Year", "Line_No", "Dimension", "Month", "old_account", "new_account",
                       "old_amount", "new_amount", "old_path", "new_path")
 
 
 def cost_restatement_changes(spark: SparkSession, root: str) -> DataFrame:
     """Cost amounts, items or units that a restated cost sheet changed, old and new."""
-    out = changes_between_deliveries(Inputs(spark, root), COST, ("Items", "Unit", "Amount"))
+    out = changes_between_deliveries(Inputs.of(spark, root), COST, ("Items", "Unit", "Amount"))
     return out.select("Entity", "feed", "Year", "Line_No", "Dimension", "Month", "old_items", "new_items",
                       "old_unit", "new_unit", "old_amount", "new_amount", "old_path", "new_path")
