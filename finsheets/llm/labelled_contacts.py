@@ -26,6 +26,7 @@ We met at the station and went home at ten.
 He sat at home at night and at work at noon, at least at first.
 at the sea that at an at or at the end of at and at it was
 They are at it, at last, at once and at large.
+at at at at at at At At At At
 At that, the net was at rest and the com was at an end.
 the net at which it was org and com at the
 Look at the dot, at the line and at the rest.
