@@ -5,10 +5,10 @@ for example from ``spark.read.text(paths, wholetext=True)``.  Records and
 fields are cut with two regular expressions evaluated by Spark
 (``regexp_extract_all``), so parsing runs in the JVM, one file per row:
 
-- a record is a run of quoted segments (which may hold commas, doubled
-  quotes and line breaks) and unquoted characters other than line breaks;
-  records end at LF or CRLF outside quotes, empty lines are skipped and a
-  final line end adds no record;
+- a record is a run of fields and commas; a field that begins with a quote
+  may hold commas, doubled quotes and line breaks, and a quote further inside
+  a field is an ordinary character; records end at LF or CRLF outside quotes,
+  empty lines are skipped and a final line end adds no record;
 - a field starts after a comma (one is prepended to the record); a quoted
   field is unquoted and ``""`` becomes ``"``; an empty unquoted field is NULL.
 
@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from finsheets.functions.names import strip_scheme
 
-RECORD_PATTERN = r'(?:"[^"]*+"|[^"\r\n]++)++'
-FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+RECORD_PATTERN = r'(?:"[^"]*+(?:""[^"]*+)*+"[^,\r\n]*+|[^",\r\n][^,\r\n]*+|,)++'
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def read_texts(spark: SparkSession, paths, glob: str | None = None) -> DataFrame:
@@ -66,13 +66,14 @@ def records(texts: DataFrame) -> DataFrame:
 def headed_records(texts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Data records with their file's header: ``path``, ``record_no`` (1-based), ``header``, ``fields``.
 
-    The header travels inside each file's row, so no join is needed: the
-    records array is split once and its first element is the header.
+    The header travels inside each file's row, so no join is needed.  It is
+    taken before the records are exploded: Spark then drops the array of all
+    records instead of copying it onto each of them.
     ``keep`` names per-file columns carried onto every record.
     """
     recs = texts.select("path", *keep, split_records(F.col("content")).alias("_recs"))
-    recs = recs.select("path", *keep, split_fields(F.element_at(F.col("_recs"), 1)).alias("header"),
-                       F.posexplode(F.col("_recs")).alias("_pos", "_rec"))
+    recs = recs.select("path", *keep, split_fields(F.element_at(F.col("_recs"), 1)).alias("header"), "_recs")
+    recs = recs.select("path", *keep, "header", F.posexplode(F.col("_recs")).alias("_pos", "_rec"))
     return recs.filter(F.col("_pos") > 0).select(
         "path", *keep, F.col("_pos").cast("bigint").alias("record_no"), "header",
         split_fields(F.col("_rec")).alias("fields"))

@@ -68,6 +68,26 @@ def test_matches_python_csv_writer(spark, records):
     assert [[v or "" for v in r] for r in got] == [[v or "" for v in r] for r in expected]
 
 
+plain = st.text(alphabet=st.sampled_from(list('ab "1é')), min_size=1, max_size=6).filter(lambda x: x[0] != '"')
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.lists(plain, min_size=2, max_size=2), min_size=1, max_size=5))
+def test_quotes_inside_unquoted_fields(spark, records):
+    content = "\n".join(",".join(r) for r in [["h1", "h2"], *records])
+    assert parsed(spark, content) == list(csv.reader(io.StringIO(content)))[1:]
+
+
+def test_inch_marks_stay_in_their_records(spark):
+    assert parsed(spark, 'name,n\n12" pipe,5\n6" rod,7\n') == [['12" pipe', "5"], ['6" rod', "7"]]
+
+
+def test_one_large_file(spark):
+    content = "a,b\n" + "\n".join(f"{i},x" for i in range(100_000))
+    rows = read_csv_family(texts(spark, [("f", content)]), ["a", "b"])
+    assert rows.selectExpr("count(*)", "sum(cast(a as bigint))").first() == (100_000, 4_999_950_000)
+
+
 def test_family_by_header_name_and_check(spark):
     a = "gl_account_number,gl_account_name,gl_month,gl_year,gl_amount,gl_src\n1,A,1,2024,5,ACT\n"
     b = "gl_account_number,gl_month,gl_year,gl_account_name,gl_amount,gl_src\n2,02,2024,B,6,ADJ\n"
