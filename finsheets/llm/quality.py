@@ -9,8 +9,9 @@ expression, so scoring a corpus needs nothing but its texts.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import reduce
-from operator import and_
+from operator import add, and_
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -28,30 +29,32 @@ ACCEPT_SCORE = 0.7
 FOLDS, HELD_OUT_FOLD = 4, 2
 SEED = 7
 
+STATISTICS = ("words", "word_length", "upper_case", "digits", "marks", "doubled_marks", "lone_marks", "repeated_words",
+              "repeats")
 Rule = tuple[tuple[str, str, float], ...]
 
 
-def statistics(text: Column) -> dict[str, Column]:
-    """What the rules can ask about a text; an empty one has 0 everywhere."""
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed a single time, however often it is used and wherever Spark moves it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def statistics(text: Column) -> Column:
+    """A struct of what the rules can ask about a text; an empty one has 0 everywhere."""
     count = lambda pattern: F.regexp_count(text, F.lit(pattern)).cast("double")
-    words = F.greatest(count(WORD), F.lit(1.0))
-    chars = F.greatest(F.length(text).cast("double"), F.lit(1.0))
-    return {
-        "words": count(WORD),
-        "word_length": F.length(text) / words,
-        "upper_case": count(r"\p{Lu}") / chars,
-        "digits": count(r"[0-9]") / chars,
-        "marks": count(r"[^\p{L}\p{N}\s]") / words,
-        "doubled_marks": count(r"([^\p{L}\p{N}\s])\1") / words,
-        "lone_marks": count(r"(?<!\S)[^\p{L}\p{N}\s]++(?!\S)") / words,
-        "repeated_words": count(r"(?<!\S)(\S++)\s(?=\1(?!\S))") / words,
-    }
-
-
-def with_statistics(docs: DataFrame, text_col: str, *keep: Column) -> DataFrame:
-    text = docs.select(*keep, whole_text(text_col).alias("__text"))
-    return text.select(*[c for c in text.columns if c != "__text"],
-                       *[value.alias(name) for name, value in statistics(F.col("__text")).items()])
+    counts = F.struct(
+        F.length(text).cast("double").alias("chars"), count(WORD).alias("words"), count(r"\p{Lu}").alias("upper_case"),
+        count(r"[0-9]").alias("digits"), count(r"[^\p{L}\p{N}\s]").alias("marks"),
+        count(r"([^\p{L}\p{N}\s])\1").alias("doubled_marks"),
+        count(r"(?<!\S)[^\p{L}\p{N}\s]++(?!\S)").alias("lone_marks"),
+        count(r"(?<!\S)(\S++)\s(?=\1(?!\S))").alias("repeated_words"))
+
+    def shares(c: Column) -> Column:
+        words, chars = F.greatest(c.words, F.lit(1.0)), F.greatest(c.chars, F.lit(1.0))
+        return F.struct(c.words.alias("words"), (c.chars / words).alias("word_length"),
+                        *[(c[name] / chars).alias(name) for name in STATISTICS[2:4]],
+                        *[(c[name] / words).alias(name) for name in STATISTICS[4:8]], c.repeated_words.alias("repeats"))
+    return _once(counts, shares)
 
 
 def held_out(id_col: str) -> Column:
@@ -70,37 +73,37 @@ def tree_rules(tree: str, names: list[str]) -> set[Rule]:
     return rules
 
 
-def holds(rule: Rule) -> Column:
-    return reduce(and_, [F.col(name) <= value if sign == "<=" else F.col(name) > value
+def holds(rule: Rule, known: Column) -> Column:
+    return reduce(and_, [known[name] <= value if sign == "<=" else known[name] > value
                          for name, sign, value in rule]).cast("double")
 
 
 def fit_rules(labelled: DataFrame, label: str = "label") -> tuple[float, dict[Rule, float]]:
     """The intercept and the weight of every rule that the lasso keeps.
 
-    ``labelled`` holds the statistics and a ``label`` of 0 or 1.  With only one kind of
+    ``labelled`` holds the ``known`` statistics and a ``label`` of 0 or 1.  With only one kind of
     label, or none, there are no rules and the score is that label (1 without any).
     """
     low, high = labelled.agg(F.min(label), F.max(label)).first()
     if low == high:
         return (-20.0 if high == 0 else 20.0), {}
-    names = list(statistics(F.lit("")))
-    data = VectorAssembler(inputCols=names, outputCol="features").transform(labelled)
+    names = list(STATISTICS)
+    data = VectorAssembler(inputCols=names, outputCol="features").transform(labelled.select(label, "known.*"))
     forest = RandomForestClassifier(labelCol=label, numTrees=TREES, maxDepth=TREE_DEPTH, seed=SEED,
                                     featureSubsetStrategy="0.5").fit(data)
     rules = sorted(set().union(*[tree_rules(tree.toDebugString, names) for tree in forest.trees]))
     if not rules:
         return 20.0, {}
-    held = labelled.select(label, *[holds(rule).alias(f"rule_{i}") for i, rule in enumerate(rules)])
+    held = labelled.select(label, *[holds(rule, F.col("known")).alias(f"rule_{i}") for i, rule in enumerate(rules)])
     data = VectorAssembler(inputCols=held.columns[1:], outputCol="features").transform(held)
     lasso = LogisticRegression(labelCol=label, elasticNetParam=1.0, regParam=LASSO, maxIter=100).fit(data)
     return float(lasso.intercept), {rule: float(w) for rule, w in zip(rules, lasso.coefficients) if w}
 
 
-def score(intercept: float, weights: dict[Rule, float]) -> Column:
-    """The probability of a good text, as an expression over the statistics."""
-    total = reduce(lambda a, b: a + b, [holds(rule) * w for rule, w in weights.items()], F.lit(intercept))
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-total))
+def score(text: Column, intercept: float, weights: dict[Rule, float]) -> Column:
+    """The probability that a text is good, as one expression; null counts as empty."""
+    total = lambda known: reduce(add, [holds(rule, known) * w for rule, w in weights.items()], F.lit(intercept))
+    return _once(statistics(whole_text(text)), lambda known: F.lit(1.0) / (F.lit(1.0) + F.exp(-total(known))))
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -110,15 +113,15 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
               .groupBy(F.col(id_col).alias("__id")).agg(F.min(label_col).cast("double").alias("__label"))
               .orderBy(F.xxhash64(F.lit(SEED), "__id"), "__id").limit(TRAINING_ROWS))
     learned = docs.join(F.broadcast(chosen), docs[id_col] == F.col("__id"))
-    return fit_rules(stage(docs.sparkSession, with_statistics(learned, text_col, F.col("__label").alias("label")),
-                           "labelled"))
+    known = statistics(whole_text(text_col)).alias("known")
+    return fit_rules(stage(docs.sparkSession, learned.select(F.col("__label").alias("label"), known), "labelled"))
 
 
 def classify(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              accept: float = ACCEPT_SCORE) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every row of ``docs``; null texts count as empty."""
     model = train(docs, labels, id_col, text_col)
-    scored = with_statistics(docs, text_col, F.col(id_col).alias("doc_id")).select("doc_id", score(*model).alias("score"))
+    scored = docs.select(F.col(id_col).alias("doc_id"), score(F.col(text_col), *model).alias("score"))
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score",
                          (F.col("score") >= accept).cast("int").alias("predicted"))
 
@@ -126,9 +129,7 @@ def classify(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
 def accepted(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              accept: float = ACCEPT_SCORE) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, that score at least ``accept``."""
-    model = train(docs, labels, id_col, text_col)
-    scored = with_statistics(docs, text_col, F.struct(*docs.columns).alias("__row"))
-    return scored.where(score(*model) >= accept).select("__row.*")
+    return docs.where(score(F.col(text_col), *train(docs, labels, id_col, text_col)) >= accept)
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
