@@ -346,15 +346,15 @@ def compact_table(spark: SparkSession, path: str, schema: T.StructType, n_files:
 
 def cluster_table(spark: SparkSession, path: str, schema: T.StructType, columns: list[str],
                   n_files: int | None = None, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Rewrites a table range-partitioned and sorted by ``columns``.
+    """Rewrites a table range-partitioned by the first and sorted by all of ``columns``.
 
-    Each data file covers its own range of ``columns`` and is sorted by
-    them, so readers skip files and row groups by their min/max statistics.
+    No two data files share a value of the first column, and each is sorted,
+    so readers skip files and row groups by their min/max statistics.
     """
     df = read_table(spark, path, schema)
     n = n_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The partition columns lead the sort, so the partitioned writer keeps this order.
-    out = df.repartitionByRange(n, *columns).sortWithinPartitions(*partition_by, *columns)
+    out = df.repartitionByRange(n, columns[0]).sortWithinPartitions(*partition_by, *columns)
     rewrite_table(spark, out, path, partition_by)
     return read_table(spark, path, schema)
 

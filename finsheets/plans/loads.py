@@ -9,6 +9,8 @@ overwrite those partitions, then record the deliveries.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,8 +78,10 @@ def apply_batch(spark: SparkSession, target: Target, table_path: str, batch: Dat
     fresh = batch.join(log, "path", "left_anti")
     if table_exists(spark, table_path):
         history = read_table(spark, table_path, target.schema)
-        scope = fresh.select(*target.partition_by).distinct()
-        touched = history.join(scope, list(target.partition_by), "left_semi")
+        scope = fresh.select(*[F.col(c).alias(f"_{c}") for c in target.partition_by]).distinct()
+        # A year that could not be read is a partition too, so nulls have to match.
+        same = reduce(and_, [history[c].eqNullSafe(scope[f"_{c}"]) for c in target.partition_by])
+        touched = history.join(scope, same, "left_semi")
         result = compute(target, fresh, touched, pending)
         new_history = stage(spark, stored_columns(target, result.history), f"{target.name}-staged")
     else:

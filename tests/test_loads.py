@@ -75,7 +75,7 @@ def test_compaction_and_clustering_keep_rows(spark, small_dir):
         if keys:
             ranges.append((keys[0][0], keys[-1][0]))
     ranges.sort()
-    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
 
 
 def test_written_table_is_partitioned_by_entity_and_year(spark, small_dir):
