@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from finsheets.llm.host_reputation import host_of
 from finsheets.llm.tables import read
+from finsheets.operators.blocks import sized_broadcast
 from finsheets.store import stage
 
 #: A branch goes when the entropy of its layouts and contents, as a share of the largest possible, is below this.
@@ -107,15 +110,45 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
     return own or reader.blocks
 
 
+def _number(data: bytes) -> int:
+    return int.from_bytes(blake2b(data, digest_size=8).digest(), "little", signed=True)
+
+
+@lru_cache(maxsize=100_000)
+def branches_around(path: str) -> tuple[int, ...]:
+    """A 64-bit number for every element around a block, from the outermost to its own."""
+    names = path.split("/")
+    return tuple(_number("/".join(names[:depth]).encode()) for depth in range(2, len(names) + 1))
+
+
+def page_elements(blocks: list[tuple[str, str]]) -> list[dict[str, int]]:
+    """Hashes of the layout (paths) and the content (texts) of the blocks in each element of a page."""
+    elements: dict[int, tuple] = {}
+    for path, text in blocks:
+        layout, content = path.encode() + b"\n", text.encode() + b"\n"
+        for branch in branches_around(path):
+            if branch not in elements:
+                elements[branch] = blake2b(digest_size=8), blake2b(digest_size=8)
+            elements[branch][0].update(layout)
+            elements[branch][1].update(content)
+    return [{"branch": branch, **{name: int.from_bytes(value.digest(), "little", signed=True)
+                                  for name, value in zip(("layout", "content"), hashes)}}
+            for branch, hashes in elements.items()]
+
+
+_ELEMENTS = pa.list_(pa.struct([(name, pa.int64()) for name in ("branch", "layout", "content")]))
+_BLOCKS = pa.list_(pa.struct([("branches", pa.list_(pa.int64())), ("text", pa.string())]))
+
+
 def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    block = pa.list_(pa.struct([("path", pa.string()), ("text", pa.string())]))
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             part = batch.slice(at, 500)
-            blocks = [[{"path": path, "text": text} for path, text in page_blocks(html or "")]
-                      for html in part.column(3).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(blocks, block)],
-                                             ["page_id", "url", "host", "blocks"])
+            pages = [page_blocks(html or "") for html in part.column(3).to_pylist()]
+            blocks = [[{"branches": branches_around(path), "text": text} for path, text in page] for page in pages]
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns[:3], pa.array(map(page_elements, pages), _ELEMENTS), pa.array(blocks, _BLOCKS)],
+                ["page_id", "url", "host", "elements", "blocks"])
 
 
 def branch_importance(pages: DataFrame) -> DataFrame:
@@ -123,22 +156,13 @@ def branch_importance(pages: DataFrame) -> DataFrame:
 
     Pages with the same text count once.  A branch's layout is the sequence of the
     paths of its blocks, its content their texts; importance is the larger of the two
-    entropies, with the number of pages as the base of the logarithm.
+    entropies, with the number of pages as the base of the logarithm.  Only hashes are
+    shuffled, never texts.
     """
-    different = (pages.withColumn("whole", F.xxhash64("blocks")).dropDuplicates(["host", "whole"])
-                 .select("host", "whole", "blocks"))
-    names = F.split("block.path", "/")
-    elements = (different.select("host", "whole", F.posexplode("blocks").alias("at", "block"))
-                .select("host", "whole", "at", "block", F.explode(F.sequence(F.lit(2), F.size(names))).alias("depth"))
-                .select("host", "whole", F.array_join(F.slice(names, F.lit(1), F.col("depth")), "/").alias("branch"),
-                        F.struct("at", "block").alias("one")))
-    # Sums of hashes of place and value stand for the sequences, so a long page is never gathered again.
-    signature = lambda value: F.sum(F.xxhash64(F.col("one.at"), value).cast("decimal(38,0)"))
-    branches = (elements.groupBy("host", "branch", "whole")
-                .agg(signature(F.col("one.block.path")).alias("layout"), signature(F.col("one.block.text")).alias("content")))
-    views = branches.select("host", "branch", F.explode(F.array(
-        F.struct(F.lit("layout").alias("view"), F.col("layout").alias("value")),
-        F.struct(F.lit("content").alias("view"), F.col("content").alias("value")))).alias("v"))
+    elements = pages.select("host", "elements").distinct().select("host", F.explode("elements").alias("e"))
+    views = elements.select("host", "e.branch", F.explode(F.array(
+        F.struct(F.lit("layout").alias("view"), F.col("e.layout").alias("value")),
+        F.struct(F.lit("content").alias("view"), F.col("e.content").alias("value")))).alias("v"))
     counts = views.groupBy("host", "branch", "v.view", "v.value").agg(F.count(F.lit(1)).alias("n"))
     n = F.col("n").cast("double")
     entropies = (counts.groupBy("host", "branch", "view")
@@ -156,15 +180,17 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     """
     source = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"),
                           host_of(F.col(url_col)).alias("host"), F.col(html_col).cast("string").alias("html"))
-    parsed = stage(pages.sparkSession, source.mapInArrow(
-        _read_pages, "page_id long, url string, host string, blocks array<struct<path: string, text: string>>"), "blocks")
-    unimportant = (branch_importance(parsed).where(F.col("importance") < LEAST_IMPORTANCE)
-                   .groupBy("host").agg(F.collect_set("branch").alias("removed")))
-    belongs = lambda block: F.exists("removed", lambda branch: F.startswith(F.concat(block.path, F.lit("/")),
-                                                                            F.concat(branch, F.lit("/"))))
-    kept = F.when(F.col("removed").isNull(), F.col("blocks")).otherwise(F.filter("blocks", lambda b: ~belongs(b)))
-    text = F.array_join(F.transform(kept, lambda b: b.text), "\n")
-    return (parsed.join(unimportant, "host", "left").select("page_id", "url", text.alias("text"))
+    spark = pages.sparkSession
+    parsed = stage(spark, source.mapInArrow(
+        _read_pages, "page_id long, url string, host string, elements array<struct<branch: long, layout: long, "
+                     "content: long>>, blocks array<struct<branches: array<long>, text: string>>"), "blocks")
+    removed = stage(spark, branch_importance(parsed).where(F.col("importance") < LEAST_IMPORTANCE)
+                    .groupBy("host").agg(F.collect_set("branch").alias("removed")), "removed")
+    n_removed = removed.agg(F.sum(F.size("removed"))).first()[0] or 0
+    kept = F.when(F.col("removed").isNull(), F.col("blocks")).otherwise(
+        F.filter("blocks", lambda block: ~F.arrays_overlap(block.branches, "removed")))
+    text = F.array_join(F.transform(kept, lambda block: block.text), "\n")
+    return (parsed.join(sized_broadcast(removed, n_removed), "host", "left").select("page_id", "url", text.alias("text"))
             .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))
 
 
