@@ -11,8 +11,6 @@ entries without computing their distance.
 
 from __future__ import annotations
 
-import heapq
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,13 +22,15 @@ from finsheets.store import stage
 NEIGHBOURS = 20
 SCALE = 64
 QUERY_EVERY = 20
-#: Pivots are drawn from the vectors by a hash; more vectors than this share a pivot only in several subtrees.
+#: Pivots are drawn from the vectors by a hash.
 PIVOTS = 16
-SUBTREE_ROWS = 8192
-PAGE_ROWS = 64
-QUERY_BLOCK = 2048
+#: More vectors than this that share a pivot are dealt to several subtrees.
+SUBTREE_ROWS = 1 << 16
+PAGE_ROWS = 256
+#: Queries that travel to a subtree together, and those that search it at a time.
+QUERY_BLOCK, QUERIES_AT_ONCE = 1 << 14, 2048
 #: Distances are floating-point numbers; bounds are widened by this share of them.
-SLACK = 1e-9
+SLACK = 1e-7
 
 
 def quantised(vector: Column, scale: int = SCALE) -> Column:
@@ -41,6 +41,8 @@ def quantised(vector: Column, scale: int = SCALE) -> Column:
 
 def matrix(column: pd.Series, width: int) -> np.ndarray:
     """Whole numbers as rows; shorter vectors end in zeros."""
+    if len(column) and column.map(len).eq(width).all():
+        return np.stack(column.to_numpy()).astype(np.int64)
     out = np.zeros((len(column), width), np.int64)
     for row, values in zip(out, column):
         row[:len(values)] = values
@@ -51,7 +53,12 @@ class Subtree:
     """The pages of one pivot's vectors, held in memory by the task that searches them."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, longest: float):
-        self.ids, self.vectors = ids, vectors
+        # Of equal scores the smaller id wins, so it gets the higher row number.
+        order = np.argsort(-ids, kind="stable")
+        self.ids, vectors, self.longest = ids[order], vectors[order], longest
+        #: Products of doubles are exact up to this length; longer vectors need Python's whole numbers.
+        self.number = np.float64 if longest < 2 ** 53 and longest * len(ids) < 2 ** 62 else object
+        self.vectors = vectors.astype(self.number)
         squares = (vectors.astype(np.float64) ** 2).sum(axis=1)
         self.points = np.column_stack([vectors, np.sqrt(np.maximum(0.0, longest - squares))])
         self.pivot = self.points.mean(axis=0)
@@ -77,37 +84,49 @@ class Subtree:
             todo += [rows[order[len(rows) // 2:]], rows[order[:len(rows) // 2]]]
         return pages
 
-    def search(self, query_id: int, query: np.ndarray, k: int, longest: float) -> list[tuple[int, int]]:
-        """The ``k`` best ``(-score, id)``, best first, without the query itself."""
-        point = np.append(query.astype(np.float64), 0.0)
-        base = float(point @ point) + longest
-        best: list[tuple[int, int]] = []  # a heap of (score, -id): the worst comes first
-        reach = np.inf  # the distance of the worst of k neighbours
-        from_pivot = float(np.linalg.norm(point - self.pivot))
-        slack = SLACK * (1.0 + from_pivot + np.sqrt(base))
-        # Before its own distance is known, a page's place in the queue comes from the distances to the pivot.
-        queue = [(max(0.0, low), 0, page) for page, low in
-                 enumerate((np.abs(from_pivot - self.to_pivot) - self.radii).tolist())]
-        heapq.heapify(queue)
-        while queue and queue[0][0] <= reach + slack:
-            _, known, page = heapq.heappop(queue)
-            if not known:
-                distance = float(np.linalg.norm(point - self.centres[page]))
-                low = max(0.0, distance - float(self.radii[page]))
-                heapq.heappush(queue, (low, distance or 1e-300, page))
-                continue
-            near = np.abs(known - self.to_centre[page]) <= reach + slack
-            rows = self.pages[page][near]
-            for score, vec_id in zip((self.vectors[rows] @ query).tolist(), self.ids[rows].tolist()):
-                if vec_id == query_id:
-                    continue
-                if len(best) < k:
-                    heapq.heappush(best, (score, -vec_id))
-                elif (score, -vec_id) > best[0]:
-                    heapq.heapreplace(best, (score, -vec_id))
-            if len(best) == k:
-                reach = float(np.sqrt(max(0.0, base - 2.0 * best[0][0])))
-        return sorted((-score, -vec_id) for score, vec_id in best)
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ``k`` best candidates of every query, without itself: query ids, candidate ids and scores.
+
+        Each query opens its own most promising page next; queries that want the same page share the work.
+        """
+        n, every = len(self.ids), np.arange(len(queries))
+        points = np.column_stack([queries.astype(np.float64), np.zeros(len(queries))])
+        queries = queries.astype(self.number)
+        base = (points ** 2).sum(axis=1) + self.longest
+        slack = SLACK * (1.0 + np.sqrt(base))
+        # A score and its row in one number: the k largest are the answer.
+        whole = np.int64 if self.number is np.float64 else object
+        none = -(2 ** 63) if whole is np.int64 else -(2 ** 200)
+        best = np.full((len(queries), k), none, whole)
+        reach = np.full(len(queries), np.inf)  # the distance of the worst of k neighbours
+        # Before its own distance is known, a page's promise comes from the distances to the pivot.
+        low = np.abs(np.linalg.norm(points - self.pivot, axis=1)[:, None] - self.to_pivot) - self.radii - slack[:, None]
+        distance = np.full(low.shape, np.nan)
+        while True:
+            page = low.argmin(axis=1)
+            waiting = low[every, page] <= reach
+            if not waiting.any():
+                break
+            unknown = waiting & np.isnan(distance[every, page])
+            at, to = every[unknown], page[unknown]
+            distance[at, to] = np.linalg.norm(points[at] - self.centres[to], axis=1)
+            low[at, to] = np.maximum(low[at, to], distance[at, to] - self.radii[to] - slack[at])
+            opening = waiting & ~unknown
+            for one in np.unique(page[opening]):
+                asked = every[opening & (page == one)]
+                low[asked, one] = np.inf
+                near = (np.abs(distance[asked, one][:, None] - self.to_centre[one])
+                        <= (reach[asked] + slack[asked])[:, None])
+                asked, rows = asked[near.any(axis=1)], self.pages[one][near.any(axis=0)]
+                found = (queries[asked] @ self.vectors[rows].T).astype(whole) * n + rows
+                found[query_ids[asked][:, None] == self.ids[rows]] = none
+                best[asked] = np.partition(np.concatenate([best[asked], found], axis=1), -k, axis=1)[:, -k:]
+                worst = best[asked].min(axis=1)
+                reach[asked] = np.where(worst == none, np.inf, np.sqrt(np.maximum(
+                    0.0, base[asked] - 2.0 * (worst // n).astype(np.float64))))
+        at, place = np.nonzero(best != none)
+        found = best[at, place]
+        return query_ids[at], self.ids[(found % n).astype(np.int64)], found // n
 
 
 def nearest_pivot(vectors: DataFrame, pivots: list[list[int]]) -> DataFrame:
@@ -129,16 +148,16 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     """
     spark = vectors.sparkSession
     vectors = stage(spark, vectors.where("vec_id is not null and vector is not null").select("vec_id", "vector"), "vectors")
-    longest, n_vectors = vectors.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") ** 2)),
-                                     F.count(F.lit(1))).first()
-    longest = float(longest or 0.0)
+    longest = float(vectors.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") ** 2)))
+                    .first()[0] or 0.0)
     drawn = [row.vector for row in vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()]
-    placed = nearest_pivot(vectors, drawn)
-    # Subtrees stay small however many vectors share a pivot: parts are dealt by a hash of the id.
-    parts = max(1, -(-n_vectors // SUBTREE_ROWS))
-    placed = placed.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
-    placed = stage(spark, placed, "placed")
-    subtrees = stage(spark, placed.select("pivot", "part").distinct(), "subtrees")
+    placed = stage(spark, nearest_pivot(vectors, drawn), "placed")
+    # Subtrees stay small however many vectors share a pivot: its parts are dealt by a hash of the id.
+    parts = stage(spark, placed.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / SUBTREE_ROWS).alias("parts")), "parts")
+    placed = (placed.join(F.broadcast(parts), "pivot")
+              .withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")).drop("parts"))
+    # Renamed, so that Spark can tell this column from the one that the vectors got from the same table.
+    subtrees = parts.select(F.col("pivot").alias("pivot"), F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1)).alias("part"))
 
     queries = queries.where("vec_id is not null and vector is not null").select("vec_id", "vector")
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
@@ -154,9 +173,11 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
         if len(candidates) and len(asked_here):
             width = max(candidates["vector"].map(len).max(), asked_here["vector"].map(len).max())
             tree = Subtree(candidates["vec_id"].to_numpy(), matrix(candidates["vector"], width), longest)
-            for query_id, query in zip(asked_here["vec_id"].tolist(), matrix(asked_here["vector"], width)):
-                found += [(query_id, vec_id, -score) for score, vec_id in tree.search(query_id, query, k, longest)]
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
+            for at in range(0, len(asked_here), QUERIES_AT_ONCE):
+                part = asked_here.iloc[at:at + QUERIES_AT_ONCE]
+                found.append(tree.search(part["vec_id"].to_numpy(), matrix(part["vector"], width), k))
+        columns = [np.concatenate(column) for column in zip(*found)] or [[]] * 3
+        return pd.DataFrame(dict(zip(["query_id", "vec_id", "score"], columns))).astype("int64")
 
     keys = ["pivot", "part", "block"]
     found = (held.groupBy(*keys).cogroup(asked.groupBy(*keys))
