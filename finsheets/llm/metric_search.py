@@ -104,7 +104,8 @@ class Subtree:
         distance = np.full(low.shape, np.nan)
         while True:
             page = low.argmin(axis=1)
-            waiting = low[every, page] <= reach
+            # An opened page is infinitely far away, even for a query that still lacks neighbours.
+            waiting = (low[every, page] <= reach) & np.isfinite(low[every, page])
             if not waiting.any():
                 break
             unknown = waiting & np.isnan(distance[every, page])
