@@ -7,6 +7,8 @@ members to one of them, drawn anew for every band, so the candidates grow
 with the documents and not with the square of a group.  The sketches
 themselves give an estimate of the similarity, corrected for registers that
 agree by chance; only pairs whose estimate allows a link are compared in full.
+What such representatives leave open in larger bands is settled by a search
+for documents that share one of their rarest shingles, which misses no link.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finsheets.llm.components import connected_components
@@ -28,6 +30,8 @@ MANTISSA_BITS = 10
 #: A pair at the threshold shares each band with probability 0.75 ** 6, so it misses all with one of 80,000.
 BANDS, BAND_REGISTERS = 58, 6
 SIMILAR_PERCENT = 75
+#: Of a band with so few members every pair contains one of its representatives.
+COMPARED_WHOLE = 3
 #: The estimate's standard deviation at the threshold is 0.04; pairs down to 4.5 of them below are compared.
 ESTIMATE_MARGIN = 0.18
 #: Two registers agree by chance with this probability times two to the power of minus the mantissa's bits.
@@ -146,15 +150,19 @@ def crowded_bands(sketches: DataFrame) -> DataFrame:
     return stage(spark, crowded.join(company, "doc_id").select("band", "doc_id", "company"), "bands")
 
 
-def candidate_pairs(crowded: DataFrame, sketches: DataFrame, joined: DataFrame, draw: int) -> DataFrame:
-    """``a, b, estimate``: pairs that share a band, may be similar enough and are not yet ``joined``.
+def with_component(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    """``rows`` with the ``component`` of each ``doc_id``: its own id where it is linked with nothing yet."""
+    return (rows.join(joined, F.col("doc_id") == F.col("id"), "left")
+            .select(*[rows[c] for c in rows.columns], F.coalesce("component", "doc_id").alias("component")))
+
+
+def candidate_pairs(crowded: DataFrame, joined: DataFrame, draw: int) -> DataFrame:
+    """``a, b``: pairs that share a band and are not yet ``joined``.
 
     In every band three members stand for all, and each other member is
     paired with them: the one with the most company and two drawn by a hash.
     """
-    placed = (crowded.join(joined, F.col("doc_id") == F.col("id"), "left")
-              .select("band", "doc_id", "company", F.coalesce("component", "doc_id").alias("component"),
-                      F.xxhash64(F.lit(draw), "band", "doc_id").alias("drawn")))
+    placed = with_component(crowded, joined).withColumn("drawn", F.xxhash64(F.lit(draw), "band", "doc_id"))
     member = F.struct("doc_id", "component")
     centres = (placed.groupBy("band")
                .agg(F.max(F.struct("company", "drawn", member.alias("m"))).alias("most"),
@@ -163,9 +171,66 @@ def candidate_pairs(crowded: DataFrame, sketches: DataFrame, joined: DataFrame,
                     F.min("component").alias("least"), F.max("component").alias("greatest"))
                .where("least < greatest")
                .select("band", F.array("most.m", "first.m", "last.m").alias("centres")))
-    pairs = (placed.join(centres, "band")
-             .select("doc_id", F.explode(F.filter("centres", lambda c: c.component != F.col("component"))).alias("c"))
-             .select(F.greatest("doc_id", "c.doc_id").alias("a"), F.least("doc_id", "c.doc_id").alias("b")).distinct())
+    return (placed.join(centres, "band")
+            .select("doc_id", F.explode(F.filter("centres", lambda c: c.component != F.col("component"))).alias("c"))
+            .select(F.greatest("doc_id", "c.doc_id").alias("a"), F.least("doc_id", "c.doc_id").alias("b")).distinct())
+
+
+def undecided(crowded: DataFrame, joined: DataFrame) -> DataFrame:
+    """``doc_id`` of the members of bands in which representatives may have left a link unseen."""
+    placed = with_component(crowded, joined)
+    bands = (placed.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("least"),
+                                        F.max("component").alias("greatest"))
+             .where((F.col("n") > COMPARED_WHOLE) & (F.col("least") < F.col("greatest"))))
+    return placed.join(bands, "band", "left_semi").select("doc_id").distinct()
+
+
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            part = batch.slice(at, 256)
+            sets = list(shingle_sets(part.column(1)))
+            sizes = np.array([len(shingles) for shingles in sets])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(np.asarray(part.column(0)), sizes)), pa.array(np.repeat(sizes, sizes)),
+                 pa.array(np.concatenate(sets).view(np.int64))], ["doc_id", "size", "shingle"])
+
+
+def pairs_by_rare_shingles(texts: DataFrame, joined: DataFrame) -> DataFrame:
+    """``a, b``: every pair of ``texts`` not yet ``joined`` that can be similar, and few others.
+
+    With each set's shingles in one order, the rarest first, two sets share at
+    most what follows their first common shingle in either.  So a similar pair
+    has a common shingle near the start of both, and nearer still in the
+    smaller set: text that a whole family shares comes too late to pair it.
+    """
+    spark = texts.sparkSession
+    shingles = texts.select("doc_id", "text").mapInArrow(_shingles, "doc_id long, size long, shingle long")
+    shared = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n_docs")).where("n_docs > 1")
+    from_the_end = Window.partitionBy("doc_id").orderBy(F.desc("n_docs"), F.desc("shingle"))
+    early = (shingles.join(shared, "shingle").withColumn("rest", F.row_number().over(from_the_end))
+             .where(100 * F.col("rest") >= SIMILAR_PERCENT * F.col("size")).select("shingle", "doc_id", "size", "rest"))
+    early = stage(spark, with_component(early, joined), "shingles")
+    # Members of a shingle's largest component are only paired with the others, never among themselves.
+    largest = (early.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("most"), F.count(F.lit(1)).alias("parts"))
+               .where("parts > 1").select("shingle", F.col("most.component").alias("largest")))
+    early = stage(spark, early.join(largest, "shingle")
+                  .withColumn("in_largest", F.col("component") == F.col("largest")).drop("largest"), "shingles")
+    smaller = early.where((100 + SIMILAR_PERCENT) * F.col("rest") >= 2 * SIMILAR_PERCENT * F.col("size"))
+    can_be_similar = ((F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component"))
+                      & (F.struct("a.size", "a.doc_id") < F.struct("b.size", "b.doc_id"))
+                      & ((100 + SIMILAR_PERCENT) * F.least("a.rest", "b.rest")
+                         >= SIMILAR_PERCENT * (F.col("a.size") + F.col("b.size"))))
+    found = [one.alias("a").join(other.alias("b"), can_be_similar)
+             .select(F.greatest("a.doc_id", "b.doc_id").alias("a"), F.least("a.doc_id", "b.doc_id").alias("b"))
+             for one, other in ((smaller.where("not in_largest"), early),
+                                (smaller.where("in_largest"), early.where("not in_largest")))]
+    return found[0].unionByName(found[1]).distinct()
+
+
+def likely_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``a, b, estimate`` of the pairs whose sketches allow a link."""
     one, other = (sketches.select(F.col("doc_id").alias(c), F.col("sketch").alias(f"sketch_{c}")) for c in "ab")
     return (pairs.join(one, "a").join(other, "b").select("a", "b", "sketch_a", "sketch_b")
             .mapInArrow(_estimate, "a long, b long, estimate double"))
@@ -190,28 +255,29 @@ def linked_components(sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """``id, component`` of the documents that are linked with another one.
 
     Confirms first each document's likeliest partner, which joins most
-    groups, and then every candidate between documents that are still apart,
-    with new representatives each time, until that finds no further link.
+    groups, and then every candidate between documents that are still apart.
+    Members of larger bands that remain apart go through the search by rare
+    shingles, as two of them may not have met a common representative.
     """
     spark = sketches.sparkSession
     crowded = crowded_bands(sketches)
     shared = crowded.select("doc_id").distinct()
     sketches = stage(spark, sketches.join(shared, "doc_id", "left_semi").select("doc_id", "sketch"), "sketches")
     texts = stage(spark, texts.join(shared, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "compared")
-    links = spark.createDataFrame([], "a long, b long")
-    joined, draw = spark.createDataFrame([], "id long, component long"), 0
-    while True:
-        pairs = candidate_pairs(crowded, sketches, joined, draw)
-        if not draw:
-            pairs = likeliest_partners(stage(spark, pairs, "pairs"))
-        found = stage(spark, confirmed(pairs, texts), "links")
-        if found.isEmpty():
-            if draw:
-                return joined
-        else:
-            links = links.unionByName(found)
-            joined = connected_components(links)
-        draw += 1
+    joined = spark.createDataFrame([], "id long, component long")
+    pairs = stage(spark, likely_pairs(candidate_pairs(crowded, joined, 0), sketches), "pairs")
+    links = stage(spark, confirmed(likeliest_partners(pairs), texts), "links")
+    joined = connected_components(links)
+    found = stage(spark, confirmed(likely_pairs(candidate_pairs(crowded, joined, 1), sketches), texts), "links")
+    if not found.isEmpty():
+        links = links.unionByName(found)
+        joined = connected_components(links)
+    rest = stage(spark, undecided(crowded, joined), "undecided")
+    if rest.isEmpty():
+        return joined
+    pairs = pairs_by_rare_shingles(texts.join(rest, "doc_id", "left_semi"), joined)
+    found = stage(spark, confirmed(likely_pairs(pairs, sketches), texts), "links")
+    return joined if found.isEmpty() else connected_components(links.unionByName(found))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

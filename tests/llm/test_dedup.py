@@ -78,6 +78,17 @@ def test_near_groups_match_all_pairs(documents):
     assert all(r.n_shingles == len(sets[r.doc_id]) and r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_single_links_in_a_large_family_are_found(documents):
+    # Made-up letters from one template, alike at 73 %; each of the last 20 repeats more of an earlier one, which makes 77 %.
+    draw = random.Random(5)
+    words = lambda n: ["".join(draw.choices("abcdefgh", k=6)) for _ in range(n)]
+    template, own = words(324), [words(60) for _ in range(1500)]
+    own += [own[i][:10] + words(50) for i in range(20)]
+    rows = [(i, " ".join(template + end)) for i, end in enumerate(own)]
+    found = {r.doc_id: r.component_id for r in near_duplicates(documents(rows)).collect()}
+    assert found == {i: i if i < 1500 else i - 1500 for i in range(1520)}
+
+
 @pytest.mark.parametrize("rows", [[], [(None, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f"), (2, None)]])
 def test_near_odd_rows(documents, rows):
     assert near_duplicates(documents(rows)).count() == len(rows)
