@@ -35,6 +35,8 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
     table tbody td tfoot th thead tr ul""".split())
 LEFT_OUT = frozenset("""aside audio button canvas datalist dialog footer form head iframe input math menu nav noscript
     object script select style svg template textarea title video""".split())
+#: What may stand in a page's head; anything else ends it, with or without an end tag.
+HEAD_PARTS = frozenset("base head link meta noscript script style template title".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in a class, id or role that mark a branch as something other than the page's own text.
 ASIDE_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
@@ -46,10 +48,17 @@ _WHITE = re.compile(r"[\x20\x09-\x0D]+")
 
 
 class PageReader(HTMLParser):
-    """Collects the text blocks of one page, each with the path of its elements."""
+    """Collects the text blocks of one page, each with the path of its elements.
 
-    def __init__(self):
+    The page's main element and its first article are never left out for a
+    name, their own or that of an element around them.  An article inside an
+    element with such a name may also be a comment or a teaser: it is only
+    read with ``named_too``, and ``passed_over`` tells that there is one.
+    """
+
+    def __init__(self, named_too: bool = False):
         super().__init__(convert_charrefs=True)
+        self.named_too, self.passed_over, self.has_article = named_too, False, False
         self.open: list[tuple[str, str, bool]] = [("", "", False)]
         self.blocks: list[tuple[str, str]] = []
         self.text: list[str] = []
@@ -60,6 +69,8 @@ class PageReader(HTMLParser):
         self.text = []
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
+        if tag == "body" or self.open[-1][0] == "head" and tag not in HEAD_PARTS:
+            self.handle_endtag("head")
         if tag == "br":
             self.text.append(" ")
         if tag in BLOCKS:
@@ -72,20 +83,35 @@ class PageReader(HTMLParser):
         name = " ".join(sorted({v for k, v in attributes if k == "class" and v}))
         # Numbers in names differ from page to page.
         path = f"{path}/{tag}" + (f".{re.sub('[0-9]+', '', name)}" if name else "")
-        if not left_out and (tag in LEFT_OUT or self.is_aside(tag, attributes)):
+        if left_out and tag in ("article", "main") and self.only_named():
+            own = tag == "main" or not self.has_name(attributes) and not self.is_inside()
+            self.passed_over |= own and tag == "article"
+            left_out = not (own and (tag == "main" or self.named_too))
+        elif not left_out and (tag in LEFT_OUT or self.is_aside(tag, attributes)):
             self.end_block()
             left_out = True
+        self.has_article |= tag == "article" and not left_out
         self.open.append((tag, path, left_out))
 
+    def is_inside(self) -> bool:
+        return any(name == "article" for name, _, _ in self.open)
+
+    def only_named(self) -> bool:
+        """Whether the elements around are left out for their names alone; a form may hold a whole page."""
+        return not any(name in LEFT_OUT and name != "form" for name, _, _ in self.open)
+
+    @staticmethod
+    def has_name(attributes: list) -> bool:
+        named = " ".join(value for key, value in attributes if key in ("class", "id", "role") and value)
+        return not ASIDE_WORDS.isdisjoint(word.lower() for word in _NAME_PART.findall(named))
+
     def is_aside(self, tag: str, attributes: list) -> bool:
-        if tag in ("html", "body", "main"):
+        if tag in ("html", "body", "main") or tag == "article" and not self.has_article:
             return False
         inside = any(name in ("article", "main") for name, _, _ in self.open)
         if tag == "header" and not inside:
             return True
-        named = " ".join(value for key, value in attributes if key in ("class", "id", "role") and value)
-        words = {word.lower() for word in _NAME_PART.findall(named)}
-        return bool(words & ASIDE_WORDS) and not (inside and tag in ("header", "h1", "h2", "h3", "h4", "h5", "h6"))
+        return self.has_name(attributes) and not (inside and tag in ("header", "h1", "h2", "h3", "h4", "h5", "h6"))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -96,18 +122,32 @@ class PageReader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self.handle_endtag("head")
         if not self.open[-1][2]:
             self.text.append(data)
 
 
-def page_blocks(html: str) -> list[tuple[str, str]]:
-    """Path and text of each block; of pages with an article or a main part only what lies in it."""
-    reader = PageReader()
+def _read_blocks(html: str, named_too: bool) -> tuple[list[tuple[str, str]], bool]:
+    reader = PageReader(named_too)
     reader.feed(html)
     reader.close()
     reader.end_block()
     own = [block for block in reader.blocks if re.search(r"/(article|main)\b", block[0])]
-    return own or reader.blocks
+    return own or reader.blocks, reader.passed_over
+
+
+def page_blocks(html: str) -> list[tuple[str, str]]:
+    """Path and text of each block; of pages with an article or a main part only what lies in it.
+
+    An article inside an element named like a sidebar is the page's own when it outweighs all other text.
+    """
+    blocks, passed_over = _read_blocks(html, False)
+    if passed_over:
+        more, _ = _read_blocks(html, True)
+        if sum(len(text) for _, text in more) > 2 * sum(len(text) for _, text in blocks):
+            return more
+    return blocks
 
 
 def _number(data: bytes) -> int:

@@ -20,6 +20,21 @@ def test_asides_are_left_out():
     assert [text for _, text in main_text.page_blocks(html)] == ["Head & line", "One two three", "four"]
 
 
+@pytest.mark.parametrize("html", [
+    "<html><head><title>t</title><meta name=a><body><p>Story</p></body></html>",
+    "<head><title>t</title><p>Story",
+    "<head><title>t</title>Story",
+    "<div class='content-sidebar-wrap'><main><p>Story</p></main><p>more</p></div>",
+    "<form id='page'><main><p>Story</p></main></form>",
+    "<article class='post share-buttons'><p>Story</p></article><article class='related'><p>Other</p></article>",
+    "<p>Hi</p><div class='content-sidebar-wrap'><article><p>Story</p></article></div>",
+    "<div><p>Story</p></div><div id='comments'><article class='comment'><p>A long made-up reply</p></article></div>",
+    "<article><p>Story</p><div id='comments'><article><p>A long made-up reply</p></article></div></article>",
+])
+def test_articles_stay_whatever_is_around_them(html):
+    assert [text for _, text in main_text.page_blocks(html)] == ["Story"]
+
+
 def test_repeated_branches_are_removed(spark):
     # Made-up pages of one site: the box without a telling name says the same on every page.
     pages = [(i, "http://a.test/x", f"<body><div class='q7'><p>Join us today</p></div><div><p>Story {i}</p></div>")
