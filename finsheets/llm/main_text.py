@@ -38,6 +38,8 @@ LEFT_OUT = frozenset("""aside audio button canvas datalist dialog footer form he
 #: What may stand in a page's head; anything else ends it, with or without an end tag.
 HEAD_PARTS = frozenset("base head link meta noscript script style template title".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements of an article or main part that are judged by themselves; headings, paragraphs and the like stay with them.
+CONTAINERS = frozenset("address article details div dl fieldset figure main ol section table ul".split())
 #: Words in a class, id or role that mark a branch as something other than the page's own text.
 ASIDE_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
     complementary contentinfo cookie cookies consent disqus footer header masthead menu modal nav navbar navigation
@@ -81,8 +83,8 @@ class PageReader(HTMLParser):
             return
         _, path, left_out = self.open[-1]
         name = " ".join(sorted({v for k, v in attributes if k == "class" and v}))
-        # Numbers in names differ from page to page.
-        path = f"{path}/{tag}" + (f".{re.sub('[0-9]+', '', name)}" if name else "")
+        # Numbers in names differ from page to page, and a slash divides the elements of a path.
+        path = f"{path}/{tag}" + (f".{re.sub('[0-9/]+', '', name)}" if name else "")
         if left_out and tag in ("article", "main") and self.only_named():
             own = tag == "main" or not self.has_name(attributes) and not self.is_inside()
             self.passed_over |= own and tag == "article"
@@ -156,9 +158,15 @@ def _number(data: bytes) -> int:
 
 @lru_cache(maxsize=100_000)
 def branches_around(path: str) -> tuple[int, ...]:
-    """A 64-bit number for every element around a block, from the outermost to its own."""
+    """A 64-bit number for every element around a block that can be removed, from the outermost to its own.
+
+    Sites use the same subheadings in many articles, so inside one only containers count.
+    """
     names = path.split("/")
-    return tuple(_number("/".join(names[:depth]).encode()) for depth in range(2, len(names) + 1))
+    tags = [name.split(".", 1)[0] for name in names]
+    own = next((depth for depth, tag in enumerate(tags) if tag in ("article", "main")), len(tags))
+    return tuple(_number("/".join(names[:depth + 1]).encode()) for depth in range(1, len(names))
+                 if depth < own or tags[depth] in CONTAINERS)
 
 
 def page_elements(blocks: list[tuple[str, str]]) -> list[dict[str, int]]:

@@ -43,6 +43,14 @@ def test_repeated_branches_are_removed(spark):
     assert found == {**{i: f"Story {i}" for i in range(6)}, 9: "", 10: "alone", 11: ""}
 
 
+def test_subheadings_that_all_articles_use_stay(spark):
+    # Made-up recipes of one site, with the same box in each.
+    pages = [(i, "http://a.test/x", f"<article><h2>Method</h2><p>Stir {i}</p><div class='w-1/2'><p>Join us</p></div></article>")
+             for i in range(6)]
+    found = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(pages, PAGE)).collect()}
+    assert found == {i: f"Method\nStir {i}" for i in range(6)}
+
+
 def test_copies_of_one_article_stay(spark):
     pages = spark.createDataFrame([(i, "http://a.test/x", "<article><p>Same</p></article>") for i in range(9)], PAGE)
     assert {r.text for r in main_text.extract_main_text(pages).collect()} == {"Same"}
