@@ -41,11 +41,21 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                     "text_sha256"))
 
 
+def kept_rows(docs: DataFrame, kept: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The rows of ``docs`` whose id is a ``doc_id`` of ``kept``, once for each id and text, and all without an id."""
+    ids = kept.where("doc_id is not null").select(F.col("doc_id").alias("__kept_id")).distinct()
+    same_text = F.md5(F.regexp_replace(whole_text(text_col), WHITE_SPACE, " "))
+    once = (docs.join(ids, F.col(id_col) == F.col("__kept_id"), "left_semi")
+            .withColumn("__same_text", same_text).dropDuplicates([id_col, "__same_text"]).drop("__same_text"))
+    return once.unionByName(docs.where(F.col(id_col).isNull()))
+
+
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, that :func:`exact_duplicates` keeps."""
-    kept = (exact_duplicates(docs, id_col, text_col).where("kept")
-            .select(F.col("doc_id").alias("__kept_id")).distinct())
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["__kept_id"]), "left_semi")
+    """The rows of ``docs``, all columns unchanged, that :func:`exact_duplicates` keeps.
+
+    Of rows that repeat both id and text one stays; rows without an id all stay.
+    """
+    return kept_rows(docs, exact_duplicates(docs, id_col, text_col).where("kept"), id_col, text_col)
 
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

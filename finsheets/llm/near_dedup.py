@@ -21,19 +21,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finsheets.llm.components import connected_components
+from finsheets.llm.exact_dedup import kept_rows
 from finsheets.llm.shingles import mix, shingle_sets
 from finsheets.llm.tables import read
 from finsheets.store import stage
 
-BUCKETS = 128
+BUCKETS = 256
 MANTISSA_BITS = 10
-#: A pair at the threshold shares each band with probability 0.75 ** 6, so it misses all with one of 80,000.
-BANDS, BAND_REGISTERS = 58, 6
+#: Over the number of registers that agree, a pair at the threshold misses all bands once in 540,000 times.
+BANDS, BAND_REGISTERS = 64, 5
 SIMILAR_PERCENT = 75
 #: Of a band with so few members every pair contains one of its representatives.
 COMPARED_WHOLE = 3
-#: The estimate's standard deviation at the threshold is 0.04; pairs down to 4.5 of them below are compared.
-ESTIMATE_MARGIN = 0.18
+#: The estimate's standard deviation at the threshold is 0.027; pairs down to 4.5 of them below are compared.
+ESTIMATE_MARGIN = 0.125
 #: Two registers agree by chance with this probability times two to the power of minus the mantissa's bits.
 CHANCE = 0.169919
 
@@ -51,8 +52,8 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     A bucket without a hash borrows the register of another one, in an order
     that is fixed for each bucket, so that small sets fill all registers too.
     """
-    bucket = (shingles >> np.uint64(57)).astype(np.int64)
-    value = shingles << np.uint64(7)
+    bucket = (shingles >> np.uint64(56)).astype(np.int64)
+    value = shingles << np.uint64(8)
     order = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))  # sorted: the first is the smallest
     smallest, full = value[order], bucket[order]
     # A float's exponent gives the leading zeros, and its fraction the bits after them.
@@ -80,8 +81,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sketches.append(registers(shingles).tobytes() if len(shingles) else None)
         same_set = [f"{a:016x}{b:016x}" for a, b in zip(sums, mixed)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(same_set, pa.string()),
-             pa.array(sketches, pa.binary())], ["doc_id", "n_shingles", "same_set", "sketch"])
+            [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(same_set, pa.string()),
+             pa.array(sketches, pa.binary())], ["doc_id", "text_hash", "n_shingles", "same_set", "sketch"])
 
 
 def band_keys(sketches: np.ndarray) -> np.ndarray:
@@ -156,13 +157,25 @@ def with_component(rows: DataFrame, joined: DataFrame) -> DataFrame:
             .select(*[rows[c] for c in rows.columns], F.coalesce("component", "doc_id").alias("component")))
 
 
-def candidate_pairs(crowded: DataFrame, joined: DataFrame, draw: int) -> DataFrame:
+def pairs_with_original(crowded: DataFrame) -> DataFrame:
+    """``a, b``: each member of a band with the one that has the most company there.
+
+    Copies of one text mostly find that text in all their bands, so a group
+    gives little more than one pair for each of its documents.
+    """
+    most = (crowded.groupBy("band").agg(F.max(F.struct("company", "doc_id")).alias("most"))
+            .select("band", F.col("most.doc_id").alias("original")))
+    return (crowded.join(most, "band").where("doc_id <> original")
+            .select(F.greatest("doc_id", "original").alias("a"), F.least("doc_id", "original").alias("b")).distinct())
+
+
+def candidate_pairs(crowded: DataFrame, joined: DataFrame) -> DataFrame:
     """``a, b``: pairs that share a band and are not yet ``joined``.
 
     In every band three members stand for all, and each other member is
     paired with them: the one with the most company and two drawn by a hash.
     """
-    placed = with_component(crowded, joined).withColumn("drawn", F.xxhash64(F.lit(draw), "band", "doc_id"))
+    placed = with_component(crowded, joined).withColumn("drawn", F.xxhash64("band", "doc_id"))
     member = F.struct("doc_id", "component")
     centres = (placed.groupBy("band")
                .agg(F.max(F.struct("company", "drawn", member.alias("m"))).alias("most"),
@@ -254,21 +267,21 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def linked_components(sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """``id, component`` of the documents that are linked with another one.
 
-    Confirms first each document's likeliest partner, which joins most
-    groups, and then every candidate between documents that are still apart.
-    Members of larger bands that remain apart go through the search by rare
-    shingles, as two of them may not have met a common representative.
+    Confirms first each document's likeliest partner among the originals of
+    its bands, which joins most groups, and then every candidate between
+    documents that are still apart.  Members of larger bands that remain apart
+    go through the search by rare shingles, as two of them may not have met a
+    common representative.
     """
     spark = sketches.sparkSession
     crowded = crowded_bands(sketches)
     shared = crowded.select("doc_id").distinct()
-    sketches = stage(spark, sketches.join(shared, "doc_id", "left_semi").select("doc_id", "sketch"), "sketches")
-    texts = stage(spark, texts.join(shared, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "compared")
-    joined = spark.createDataFrame([], "id long, component long")
-    pairs = stage(spark, likely_pairs(candidate_pairs(crowded, joined, 0), sketches), "pairs")
+    sketches = stage(spark, sketches.join(shared, "doc_id", "left_semi").select("doc_id", "text_hash", "sketch"), "sketches")
+    texts = stage(spark, texts.join(sketches, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id"]), "compared")
+    pairs = stage(spark, likely_pairs(pairs_with_original(crowded), sketches), "pairs")
     links = stage(spark, confirmed(likeliest_partners(pairs), texts), "links")
     joined = connected_components(links)
-    found = stage(spark, confirmed(likely_pairs(candidate_pairs(crowded, joined, 1), sketches), texts), "links")
+    found = stage(spark, confirmed(likely_pairs(candidate_pairs(crowded, joined), sketches), texts), "links")
     if not found.isEmpty():
         links = links.unionByName(found)
         joined = connected_components(links)
@@ -286,17 +299,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Documents are linked when they share at least 75 % of their distinct
     shingles, and ``component_id`` is the smallest id reachable over links.
     Null, empty and blank texts have no shingles and are linked with nothing.
-    Rows without an id form no component; they are kept.
+    Rows without an id form no component; they are kept.  Rows that share an
+    id are one document, which is compared with others by one of its texts:
+    that with the greatest hash among those that stand for a set of shingles.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    sketches = stage(spark, texts.mapInArrow(_sketch, "doc_id long, n_shingles long, same_set string, sketch binary"),
-                     "sketches")
+    texts = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+             .withColumn("text_hash", F.xxhash64("text")))
+    sketches = stage(spark, texts.mapInArrow(
+        _sketch, "doc_id long, text_hash long, n_shingles long, same_set string, sketch binary"), "sketches")
     # Documents with the same set need no comparison: the smallest id stands for them.
     with_id = sketches.where("doc_id is not null and n_shingles > 0")
     same = stage(spark, with_id.groupBy("n_shingles", "same_set").agg(F.min("doc_id").alias("first_id")), "sets")
     firsts = same.select(F.col("first_id").alias("doc_id")).distinct()
-    distinct_sets = sketches.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    distinct_sets = (with_id.join(firsts, "doc_id", "left_semi").groupBy("doc_id")
+                     .agg(F.max(F.struct("text_hash", "sketch")).alias("one")).select("doc_id", "one.*"))
     joined = linked_components(distinct_sets, texts)
     groups = (same.join(joined, F.col("first_id") == F.col("id"), "left")
               .select("n_shingles", "same_set", F.coalesce("component", "first_id").alias("component")))
@@ -307,10 +324,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, that :func:`near_duplicates` keeps: one of each group."""
-    kept = (near_duplicates(docs, id_col, text_col).where("kept")
-            .select(F.col("doc_id").alias("__kept_id")).distinct())
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["__kept_id"]), "left_semi")
+    """The rows of ``docs``, all columns unchanged, that :func:`near_duplicates` keeps: one document of each group.
+
+    Of rows that repeat both id and text one stays; rows without an id all stay.
+    """
+    kept = near_duplicates(docs, id_col, text_col).where("kept")
+    return kept_rows(docs, kept, id_col, text_col)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -89,7 +89,21 @@ def test_single_links_in_a_large_family_are_found(documents):
     assert found == {i: i if i < 1500 else i - 1500 for i in range(1520)}
 
 
-@pytest.mark.parametrize("rows", [[], [(None, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f"), (2, None)]])
-def test_near_odd_rows(documents, rows):
+@pytest.mark.parametrize("rows, left", [([], 0), ([(None, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f"), (2, None)], 3)])
+def test_near_odd_rows(documents, rows, left):
     assert near_duplicates(documents(rows)).count() == len(rows)
-    assert drop_near_duplicates(documents(rows)).count() == len(rows)
+    assert drop_near_duplicates(documents(rows)).count() == left
+
+
+def test_repeated_rows_are_dropped_once(documents):
+    rows = [(1, "a b"), (1, "a b"), (1, "a  b"), (2, "a b"), (None, "a b"), (None, "a b"), (3, None), (3, "")]
+    left = drop_exact_duplicates(documents(rows)).collect()
+    assert sorted(str(r.doc_id) for r in left) == ["1", "3", "None", "None"]
+
+
+def test_rows_that_share_an_id_are_one_document(documents):
+    words = [f"w{i}" for i in range(60)]
+    one, other = " ".join(words), " ".join(words[::-1])
+    rows = [(5, one), (5, other), (6, one), (7, other), (8, "something else entirely")]
+    found = near_duplicates(documents(rows)).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(5, 5), (6, 5), (7, 5), (8, 8)}
