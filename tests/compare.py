@@ -8,6 +8,18 @@ from collections import Counter
 from decimal import Decimal
 
 
+TABLES = ("landing_files", "workbook_sheets", "sheet_rows", "ledger_files", "sheet_layouts", "delivery_calendar")
+
+
+def duck(folder: str):
+    """A DuckDB connection with the tables of a snapshot folder as views."""
+    import duckdb
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
 def norm(v):
     if v is None:
         return None

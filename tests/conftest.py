@@ -11,8 +11,6 @@ sys.path.insert(0, os.path.dirname(__file__))
 
 from finsheets.session import local_session
 
-TABLES = ("landing_files", "workbook_sheets", "sheet_rows", "ledger_files", "sheet_layouts")
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -32,11 +30,3 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def mid_dir() -> str:
     return os.path.join(data_root(), "sf0.01")
-
-
-def duck(folder: str):
-    import duckdb
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
