@@ -72,7 +72,9 @@ def delivery_sequence(batch: DataFrame, deliveries: DataFrame | None, scope: lis
         listed = deliveries.select(*scope, F.col(delivery).alias("_path"), F.col("load_ts").cast("timestamp").alias("_t"))
     w = Window.partitionBy(*scope).orderBy("_t", "_path")
     seqs = listed.withColumn(SEQ, F.dense_rank().over(w).cast("long"))
-    numbered = batch.join(seqs.select(F.col("_path").alias(delivery), SEQ), delivery, "inner")
+    # A delivery belongs to one entity, but may be routed to several feeds.
+    also = [c for c in scope if c != "Entity"]
+    numbered = batch.join(seqs.select(F.col("_path").alias(delivery), *also, SEQ), [delivery, *also], "inner")
     return numbered, seqs
 
 

@@ -25,7 +25,7 @@ from finsheets.session import work_dir
 from finsheets.sources.csv import csv_fields, header_of, read_csv_family
 from finsheets.sources.landing import route_files
 from finsheets.sources.tables import Inputs
-from finsheets.store import read_table, rewrite_table
+from finsheets.store import Layout, read_table, write_in_layout
 
 REFRESH_TIME = "2026-01-01 00:00:00"
 
@@ -97,7 +97,7 @@ def target(fam: Family) -> Target:
     schema = typed_schema(fam)
     cols = [f.name for f in schema.fields if f.name not in ("load_path", "record_no")]
     return Target(name=f"{fam.name}_ledger", schema=schema, columns=tuple(cols),
-                  partition_by=("Entity",), strategy="append_close", load_time="load_dts")
+                  partition_by=("Entity", fam.year), strategy="append_close", load_time="load_dts")
 
 
 def hashed(recs: DataFrame, fam: Family) -> DataFrame:
@@ -163,19 +163,18 @@ def refresh_frame(inp: Inputs, fam: Family, run_time: str = REFRESH_TIME) -> Dat
 
 
 def refresh_ledger(spark: SparkSession, inp: Inputs, fam: Family, table_path: str,
-                   run_time: str = REFRESH_TIME, n_files: int = 4) -> DataFrame:
+                   run_time: str = REFRESH_TIME) -> DataFrame:
     """Full-refresh mode: the target is emptied, then every file loads as one batch.
 
     The whole table is replaced (static overwrite, so nothing from earlier
     runs survives and the comparison with it removes nothing), then
-    rewritten into at most ``n_files`` files per table partition range.
+    rewritten into as few files as its size asks for.
     """
     t = target(fam)
     df = stored_columns(t, refresh_frame(inp, fam, run_time))
     (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
        .partitionBy(*t.partition_by).parquet(table_path))
-    return compact_table(spark, table_path, t.schema, n_files, partition_by=t.partition_by,
-                         order_by=("src_hash_key",))
+    return compact_table(spark, table_path, t.schema, partition_by=t.partition_by, order_by=("src_hash_key",))
 
 
 def _refresh_job(spark: SparkSession, root: str, fam: Family) -> DataFrame:
@@ -329,33 +328,29 @@ def gl_current_balances(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- table upkeep
 
-def compact_table(spark: SparkSession, path: str, schema: T.StructType, n_files: int,
-                  partition_by: tuple[str, ...] = (), order_by: tuple[str, ...] = ()) -> DataFrame:
-    """Rewrites a table into at most ``n_files`` larger files, rows unchanged.
+def compact_table(spark: SparkSession, path: str, schema: T.StructType, n_files: int = 0,
+                  partition_by: tuple[str, ...] = (), order_by: tuple[str, ...] = ("src_hash_key",)) -> DataFrame:
+    """Rewrites a table into fewer, larger files, rows unchanged.
 
-    Rows are range-partitioned (by the partition columns, then ``order_by``)
-    into ``n_files`` tasks, so a large partition is still split over tasks
-    and each task writes one file per table partition it holds.
+    Without ``partition_by`` there are at most ``n_files`` files, whatever the
+    table was partitioned by; 0 takes as many as its size asks for.  Rows are
+    range-partitioned, so a large partition is still split over tasks.  Later
+    loads keep the table this way.
     """
-    df = read_table(spark, path, schema)
-    by = list(partition_by) + list(order_by)
-    out = df.repartitionByRange(n_files, *by).sortWithinPartitions(*by) if by else df.repartition(n_files)
-    rewrite_table(spark, out, path, partition_by)
+    layout = Layout(tuple(partition_by), (*partition_by, *order_by), tuple(order_by), n_files)
+    write_in_layout(spark, read_table(spark, path, schema), path, layout)
     return read_table(spark, path, schema)
 
 
 def cluster_table(spark: SparkSession, path: str, schema: T.StructType, columns: list[str],
-                  n_files: int | None = None, partition_by: tuple[str, ...] = ()) -> DataFrame:
+                  n_files: int = 0) -> DataFrame:
     """Rewrites a table range-partitioned by the first and sorted by all of ``columns``.
 
     No two data files share a value of the first column, and each is sorted,
-    so readers skip files and row groups by their min/max statistics.
+    so readers skip files and row groups by their min/max statistics.  Later
+    loads keep the table this way.
     """
-    df = read_table(spark, path, schema)
-    n = n_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The partition columns lead the sort, so the partitioned writer keeps this order.
-    out = df.repartitionByRange(n, columns[0]).sortWithinPartitions(*partition_by, *columns)
-    rewrite_table(spark, out, path, partition_by)
+    write_in_layout(spark, read_table(spark, path, schema), path, Layout((), (columns[0],), tuple(columns), n_files))
     return read_table(spark, path, schema)
 
 
@@ -369,12 +364,31 @@ def _gl_table(spark: SparkSession, root: str) -> tuple[str, Target]:
 def compact_history_table(spark: SparkSession, root: str, n_files: int = 4) -> DataFrame:
     """Writes the GL history, then rewrites it into at most ``n_files`` files."""
     table, t = _gl_table(spark, root)
-    return compact_table(spark, table, t.schema, n_files, partition_by=t.partition_by,
-                         order_by=("src_hash_key",)).select(*t.columns)
+    return compact_table(spark, table, t.schema, n_files).select(*t.columns)
+
+
+LOOKUP_COLUMNS = ["gl_account_number", "gl_month", "gl_year"]
 
 
 def cluster_ledger_table(spark: SparkSession, root: str) -> DataFrame:
     """Writes the GL history, then rewrites it clustered by account, month and year."""
     table, t = _gl_table(spark, root)
-    return cluster_table(spark, table, t.schema, ["gl_account_number", "gl_month", "gl_year"]).select(*t.columns)
+    return cluster_table(spark, table, t.schema, LOOKUP_COLUMNS).select(*t.columns)
+
 
+def gl_load_after_rewrite(spark: SparkSession, root: str) -> DataFrame:
+    """Loads the first half of each entity's GL files, clusters the table, loads the rest and compacts it.
+
+    The result is the history of all files: later files find the versions
+    stored before the rewrite, repeat none of them and close those they replace.
+    """
+    inp, t = Inputs.of(spark, root), target(GL)
+    table = work_dir(spark, t.name)
+    by_time = Window.partitionBy("Entity").orderBy("load_ts", "path")
+    early = (ledger_deliveries(inp, GL)
+             .withColumns({"at": F.row_number().over(by_time), "n": F.count(F.lit(1)).over(Window.partitionBy("Entity"))})
+             .where(2 * F.col("at") <= F.col("n") + 1).select("path"))
+    load_ledger(spark, inp.with_tables(landing_files=inp.landing_files.join(early, "path", "left_semi")), GL, table)
+    cluster_table(spark, table, t.schema, LOOKUP_COLUMNS)
+    load_ledger(spark, inp, GL, table)
+    return compact_table(spark, table, t.schema, 4).select(*t.columns)

@@ -3,13 +3,14 @@
 The loads work on five inputs: ``landing_files`` (the folder listing),
 ``workbook_sheets`` and ``sheet_rows`` (workbooks decoded to sheet rows),
 ``ledger_files`` (CSV files as text) and ``sheet_layouts`` (block maps).
+``delivery_calendar`` says in which months statement workbooks are due.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-INPUTS = ("landing_files", "workbook_sheets", "sheet_rows", "ledger_files", "sheet_layouts")
+INPUTS = ("landing_files", "workbook_sheets", "sheet_rows", "ledger_files", "sheet_layouts", "delivery_calendar")
 
 
 def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
