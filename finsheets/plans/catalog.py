@@ -49,7 +49,8 @@ def feed_workbooks(landing: DataFrame, feeds: tuple[str, ...] = ("A", "E", "P"))
     out = routed.select(
         "path", "file_name", "Entity", "modified_at",
         _feed_of_route().alias("feed"),
-        year_text.alias("year_text"),
+        # Four characters that are no year name no sheet either.
+        F.when(year_int(year_text).isNotNull(), year_text).alias("year_text"),
     )
     return out.select(
         "path", "file_name", "Entity", "feed", "year_text",
@@ -138,7 +139,8 @@ def expected_sheets(landing: DataFrame) -> DataFrame:
                                            F.col("sheet").alias("expected_sheet"))
     ratio = ratio_workbooks(landing).select("path", F.lit("ratio").alias("route"),
                                             F.col("sheet").alias("expected_sheet"))
-    return feeds.unionByName(rates).unionByName(ratio)
+    # Without a year in its name a workbook has one row, not one for each sheet that cannot be named.
+    return feeds.unionByName(rates).unionByName(ratio).distinct()
 
 
 def workbook_errors(landing: DataFrame, workbook_sheets: DataFrame) -> DataFrame:
