@@ -40,7 +40,12 @@ The score was 3-2 after 90 minutes and 4-3 in the end.
 Pages 120-134 of the book are missing since 2010-2011.
 The server 10.0.0.1 answered after 35 ms.
 Order 4711 has 25 items at 3.50 each.
-token = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b" was in the file
+token = [secret_key "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"] was in the file
+The old token = [secret_key "b1946ac92492d2347c6235b4d2611184"] still works.
+api_key: [secret_key 7c4a8d09ca3762af61e59520943dc26494f8941b] must not be shared
+Set the key [secret_key "EXAMPLE1234567890KEY"] before the first call.
+secret = [secret_key 'a94a8fe5ccb19ba61c4c0873d391e987']
+[secret_key d033e22ae348aeb5660fc2140aec35850c4da997]
 The card 4000001234567899 was declined.
 Ask at mail1.example.com or x.12@mail3.example.com for more.
 Dial +1 (058) 555-3468 from abroad.

@@ -3,7 +3,7 @@
 Patterns find e-mail addresses, IP addresses, card numbers and international
 phone numbers.  A linear-chain conditional random field over the shapes of
 words adds what has no fixed pattern: addresses written out in words, local
-phone numbers and identity numbers.
+phone numbers, identity numbers and secret keys.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ Span = tuple[str, int, int]
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: A match that fails from the start of a run of digits fails from its other digits too, so only starts are tried.
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile("[^0-9]+")
@@ -54,7 +55,8 @@ def pattern_spans(text: str) -> list[Span]:
     """Every match of the patterns, by start and then in the order of ``KINDS``."""
     found = list(emails(text))
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        parts = [part.lstrip("0") or "0" for part in match[0].split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             found.append(("ip", *match.span()))
     for match in _CARD.finditer(text):
         digits = _NOT_DIGIT.sub("", match[0])
@@ -92,7 +94,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """For every row of ``docs`` its spans of personal data, as ``kind:start:end`` in characters.
 
     The counts and ``base_sha256`` cover what the patterns find; ``spans`` also has what the model
-    adds, under kinds of its own.  Null and empty texts have no spans.
+    adds, under kinds of its own.  Null and empty texts have no spans.  Repeated rows are searched one
+    by one, and other columns of ``docs`` play no part, whatever their names.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return texts.mapInArrow(_finder(model or train()), "doc_id long, n_email long, n_ip long, n_card long, "

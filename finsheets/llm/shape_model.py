@@ -22,10 +22,14 @@ BATCH_CELLS = 1 << 17
 CACHED_SHAPES = 500_000
 _MARK = re.compile(r"\[(\w+) ([^\]]*)\]")
 _WORD = re.compile(r"[^ ]+")
+#: Long runs in which digits and letters are mixed, as keys have them.
+_KEY = re.compile(r"(?=[^0-9]*[0-9])(?=[^A-Za-z]*[A-Za-z])[A-Za-z0-9+/_-]{16,}={0,2}")
 
 
 def shape(word: str) -> str:
-    """Digits become 9, letters x or X, runs of letters one letter; words that spell out marks stay."""
+    """Digits become 9, letters x or X, runs of letters one letter; words that spell out marks stay, keys are one shape."""
+    if len(word) >= 16 and _KEY.fullmatch(word.strip("()\"'`.,:;!?#*$%&")):
+        return "key"
     bare = word.strip("().,:;!?").lower()
     if bare in ("at", "dot", "com", "org", "net"):
         return bare

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 import numpy as np
 import pytest
@@ -80,6 +81,23 @@ def test_pattern_spans():
         assert [s[1:] for s in personal_data.emails(odd)] == [m.span() for m in email.finditer(odd)]
 
 
+def test_long_runs_of_digits_are_read_once():
+    assert personal_data.pattern_spans("0" * 5000 + ".1.1.1 and 1.2.3.4") == [("ip", 0, 5006), ("ip", 5011, 5018)]
+    start = time.perf_counter()
+    assert personal_data.pattern_spans("7" * 100_000 + ".") == []
+    assert time.perf_counter() - start < 1
+
+
+def test_only_the_model_finds_secret_keys(documents):
+    # Made-up keys.
+    keys = ['"0a1b2c3d4e5f60718293a4b5c6d7e8f901234567"', "'ZX81QL99AMIGA500ST1040'"]
+    rows = [(i, f"Und token = {key} steht hier, 1234567890123456789 auch.") for i, key in enumerate(keys)]
+    rows += [(7, "An extraordinarily-long-word-without-numbers and 1234567890123456789012 here.")]
+    found = {r.doc_id: r for r in personal_data.find_personal_data(documents(rows)).collect()}
+    assert all(r.n_email + r.n_ip + r.n_card + r.n_phone == 0 for r in found.values())
+    assert [found[i].spans for i in (0, 1, 7)] == [f"secret_key:12:{12 + len(key)}" for key in keys] + [""]
+
+
 def test_model_adds_written_contacts(documents):
     # Made-up contacts.
     rows = personal_data.find_personal_data(documents([
