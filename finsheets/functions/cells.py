@@ -123,9 +123,11 @@ def number_or_zero(c: Column, decimal_type: str) -> Column:
     """A number cell's text cast exactly (half-up) to ``decimal_type``; any other cell 0.
 
     The text is cast directly, never through a double, so ``0.00015`` becomes
-    ``0.0002`` in ``decimal(20,4)``.
+    ``0.0002`` in ``decimal(20,4)``.  A number too large for the type fails the
+    job with its text, since 0 would be a wrong amount.
     """
-    return F.when(is_number(c), F.coalesce(text_of(c).try_cast(decimal_type), F.lit(0).cast(decimal_type))) \
+    too_large = F.raise_error(F.concat(F.lit(f"number does not fit {decimal_type}: "), text_of(c))).cast(decimal_type)
+    return F.when(is_number(c) & text_of(c).isNotNull(), F.coalesce(text_of(c).try_cast(decimal_type), too_large)) \
         .otherwise(F.lit(0).cast(decimal_type))
 
 

@@ -64,11 +64,6 @@ def strip_trailing_digits(text) -> Column:
     return F.regexp_replace(_c(text), r"[0-9]+$", "")
 
 
-def split_label(text, part: int) -> Column:
-    """The ``part``-th ``_`` token of a compound label (1-based)."""
-    return F.split_part(_c(text), F.lit("_"), F.lit(part))
-
-
 def sheet_for_year(template: str, year) -> Column:
     """A sheet name from a template such as ``A{year}`` or ``CostP{year}``."""
     before, _, after = template.partition("{year}")
@@ -81,15 +76,6 @@ def delivery_date(name) -> Column:
     return F.when(head.rlike(r"^[0-9]{8}$"), F.try_to_date(head, "yyyyMMdd"))
 
 
-def row_bounds(text) -> Column:
-    """``"6:308"`` → ``struct(row_from 6, row_to 308)``."""
-    t = _c(text)
-    return F.struct(
-        F.split_part(t, F.lit(":"), F.lit(1)).cast("int").alias("row_from"),
-        F.split_part(t, F.lit(":"), F.lit(2)).cast("int").alias("row_to"),
-    )
-
-
 def period_start(year, month) -> Column:
     """First day of the year-month as a timestamp; NULL unless month is 1-12."""
     y, m = _c(year), _c(month)
@@ -102,9 +88,3 @@ OPEN_END = "9999-12-31 00:00:00"
 def open_end() -> Column:
     """The end timestamp of a version that is still open."""
     return F.lit(OPEN_END).cast("timestamp")
-
-
-def run_date_tokens(load_ts) -> tuple[Column, Column]:
-    """The run's year and its ``yyyyMMdd`` prefix."""
-    ts = _c(load_ts)
-    return F.year(ts), F.date_format(ts, "yyyyMMdd")

@@ -10,13 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finsheets.functions.cells import PERIODS
+from finsheets.functions.names import delivery_date, file_name
 from finsheets.operators import history as H
-from finsheets.plans.catalog import delivery_catalog
-from finsheets.plans.ledger import gl_history
+from finsheets.plans.catalog import delivery_catalog, ratio_workbooks
+from finsheets.plans.ledger import gl_current_balances, gl_history
 from finsheets.plans.loads import in_memory_history
+from finsheets.plans.ranges import ledger_range_extract
 from finsheets.plans.rates import RATE_TARGET, rate_batch, rate_deliveries
 from finsheets.plans.statement import STATEMENT, facts, sheet_deliveries, with_hashes
 from finsheets.sources.tables import Inputs
+from finsheets.store import stage
 
 AMOUNT = "decimal(30,4)"
 #: The other periods are averages of these.
@@ -24,17 +27,18 @@ MONTHS = PERIODS[:12]
 LINE = ("Line_No", "Dimension")
 
 
-def statement_facts_of_feeds(inp: Inputs) -> DataFrame:
-    """Hashed statement facts of feeds A, E and P with their ``load_ts``."""
-    return (with_hashes(facts(inp, STATEMENT, keep_cols=("modified_at",)), STATEMENT)
+def statement_facts_of_feeds(inp: Inputs, feeds: tuple[str, ...] = ("A", "E", "P")) -> DataFrame:
+    """Hashed statement facts of the feeds with their ``load_ts``."""
+    return (with_hashes(facts(inp, STATEMENT, feeds, keep_cols=("modified_at",)), STATEMENT)
             .withColumn("load_ts", F.col("modified_at").cast("timestamp")))
 
 
-def current_statements(inp: Inputs, batch: DataFrame | None = None) -> DataFrame:
-    """The active versions of the statement histories of feeds A, E and P, with ``feed``."""
-    deliveries = sheet_deliveries(inp, STATEMENT, ("A", "E", "P")).select(
+def current_statements(inp: Inputs, batch: DataFrame | None = None,
+                       feeds: tuple[str, ...] = ("A", "E", "P")) -> DataFrame:
+    """The active versions of the statement histories of the feeds, with ``feed``."""
+    deliveries = sheet_deliveries(inp, STATEMENT, feeds).select(
         "feed", "Entity", "path", F.col("modified_at").cast("timestamp").alias("load_ts"))
-    batch = statement_facts_of_feeds(inp) if batch is None else batch
+    batch = statement_facts_of_feeds(inp, feeds) if batch is None else batch
     merged = H.scd2_merge(batch, None, parts=["feed", "Entity"], t="load_ts", delivery="path", deliveries=deliveries)
     return merged.history.where("scd_active")
 
@@ -73,11 +77,12 @@ def in_currency(amount: Column, rate: Column) -> Column:
     return F.round(amount / F.nullif(rate, F.lit(0)), 4)
 
 
-def statement_in_currency(spark: SparkSession, root: str, currency: str = "USD", rate_type: str = "Mid") -> DataFrame:
-    """The current monthly amounts of all feeds with their value in another currency."""
+def statement_in_currency(spark: SparkSession, root: str, currency: str = "USD", rate_type: str = "Mid",
+                          feeds: tuple[str, ...] = ("A", "E", "P")) -> DataFrame:
+    """The current monthly amounts of the feeds with their value in another currency."""
     inp = Inputs.of(spark, root)
     rates = current_rates(inp, currency, rate_type).withColumnRenamed("Year", "rate_year")
-    amounts = current_statements(inp).where(F.col("Month").isin(*MONTHS)).withColumn("rate_year", F.col("Year").cast("string"))
+    amounts = current_statements(inp, feeds=feeds).where(F.col("Month").isin(*MONTHS)).withColumn("rate_year", F.col("Year").cast("string"))
     return amounts.join(rates, ["Entity", "rate_year", "Month"], "left").select(
         "feed", "Entity", "Year", *LINE, "Account", "Month", "Amount", "Conversion_Rate",
         in_currency(F.col("Amount"), F.col("Conversion_Rate")).cast("decimal(20,4)").alias("amount_usd"))
@@ -163,3 +168,103 @@ def delivery_gaps(spark: SparkSession, root: str) -> DataFrame:
     due = inp.delivery_calendar.select(F.col("entity").alias("Entity"), "feed", F.col("year").alias("Year"), "due_month")
     return (due.join(landed, ["Entity", "feed", "Year", "due_month"], "left").where("met is null or not met")
             .select("Entity", "feed", "Year", "due_month", F.coalesce("unusable_files", F.lit(0)).alias("unusable_files")))
+
+
+def month_number(month: str) -> Column:
+    """1 to 12 for the labels ``Jan`` to ``Dec``."""
+    return F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.col(month)).cast("int")
+
+
+def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How far each feed E and P delivery was from the current feed A amounts, by month.
+
+    Months that feed A has not filled yet (all amounts 0) are left out.
+    ``lead_months`` counts from the month of delivery to the month forecast.
+    Forecast and actual rows are summed line by line in one grouping, so a
+    line that one side lacks counts as 0 there.
+    """
+    inp = Inputs.of(spark, root)
+    month, nothing = ["Entity", "Year", "Month"], F.lit(0).cast("decimal(20,4)")
+    forecasts = facts(inp, STATEMENT, ("E", "P")).where(F.col("Month").isin(*MONTHS)).select(
+        "path", "feed", *month, *LINE, F.col("Amount").alias("forecast"), nothing.alias("actual"), F.lit(True).alias("_forecast"))
+    files = sheet_deliveries(inp, STATEMENT, ("E", "P")).select("path", "feed", "Entity", "Year")
+    # Each forecast is compared with all lines of its entity and year, about as many as it holds itself.
+    actuals = (current_statements(inp, feeds=("A",)).where(F.col("Month").isin(*MONTHS))
+               .select(*month, *LINE, nothing.alias("forecast"), F.col("Amount").alias("actual"), F.lit(False).alias("_forecast"))
+               .join(files, ["Entity", "Year"]))
+    lines = forecasts.unionByName(actuals).groupBy("path", "feed", *month, *LINE).agg(
+        F.sum("forecast").cast(AMOUNT).alias("forecast"), F.sum("actual").cast(AMOUNT).alias("actual"),
+        F.bool_or(F.col("actual") != 0).alias("_closed"), F.bool_or("_forecast").alias("_forecast"))
+    months = lines.groupBy("path", "feed", *month).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("forecast").cast(AMOUNT).alias("forecast"),
+        F.sum("actual").cast(AMOUNT).alias("actual"),
+        F.sum(F.abs(F.col("forecast") - F.col("actual"))).cast(AMOUNT).alias("abs_error"),
+        F.sum(F.abs("actual")).cast("double").alias("_size"),
+        F.bool_or("_closed").alias("_closed"), F.bool_or("_forecast").alias("_forecast"))
+    delivered = delivery_date(file_name("path"))
+    lead = (F.col("Year") - F.year(delivered)) * 12 + month_number("Month") - F.month(delivered)
+    return months.where("_closed and _forecast").select(
+        "path", "Entity", "feed", "Year", "Month", lead.alias("lead_months"), "lines", "forecast", "actual", "abs_error",
+        (F.col("abs_error").cast("double") / F.nullif(F.col("_size"), F.lit(0.0))).alias("error_ratio"))
+
+
+def sum_in_currency(amount: Column, rate: Column) -> Column:
+    """A summed amount at a rate; sums below 1e16 keep enough decimals in the quotient to be rounded once."""
+    return F.coalesce(in_currency(amount.try_cast("decimal(20,4)"), rate).cast(AMOUNT), in_currency(amount, rate).cast(AMOUNT))
+
+
+def currency_effect(spark: SparkSession, root: str) -> DataFrame:
+    """The year-on-year change of feed A in US dollars, split into business and exchange-rate parts.
+
+    Last year's rate turns both years' amounts into dollars for the business
+    part; what this year's rate changes is the currency part.  Months still
+    open (all amounts 0) in either year are left out.
+    """
+    month = ["Entity", "Year", "Month"]
+    lines = stage(spark, statement_in_currency(spark, root, feeds=("A",)).groupBy(*month, *LINE).agg(
+        F.sum("Amount").cast(AMOUNT).alias("amount"), F.bool_or(F.col("Amount") != 0).alias("filled"),
+        F.max("Conversion_Rate").alias("rate")), "amounts_by_line")
+    closed = lines.groupBy(*month).agg(F.max("rate").alias("rate"), F.bool_or("filled").alias("filled")).where("filled")
+    before = closed.select("Entity", (F.col("Year") + 1).alias("Year"), "Month", F.col("rate").alias("rate_before"))
+    compared = closed.join(before, month).select(*month, "rate_before", F.col("rate").alias("rate_now"))
+    nothing = F.lit(0).cast(AMOUNT)
+    in_both_years = F.array(F.struct(F.col("Year"), nothing.alias("before"), F.col("amount").alias("now")),
+                            F.struct((F.col("Year") + 1).alias("Year"), F.col("amount").alias("before"), nothing.alias("now")))
+    amounts = (lines.select("Entity", "Month", *LINE, F.inline(in_both_years)).groupBy(*month, *LINE)
+               .agg(F.sum("before").cast(AMOUNT).alias("amount_before"), F.sum("now").cast(AMOUNT).alias("amount_now")))
+    dollars = amounts.join(compared, month).withColumns({
+        "usd_before": sum_in_currency(F.col("amount_before"), F.col("rate_before")),
+        "usd_now": sum_in_currency(F.col("amount_now"), F.col("rate_now")),
+        "usd_constant": sum_in_currency(F.col("amount_now"), F.col("rate_before"))})
+    return dollars.select(*month, *LINE, "amount_before", "amount_now", "usd_before", "usd_now", "usd_constant",
+                          (F.col("usd_constant") - F.col("usd_before")).cast(AMOUNT).alias("business_effect"),
+                          (F.col("usd_now") - F.col("usd_constant")).cast(AMOUNT).alias("currency_effect"))
+
+
+def ledger_pack_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Statutory amounts of the ratio packs beside the GL ledger's, for every month with a pack.
+
+    A pack delivered again for its period, under the same name from
+    ``Ratio Pack`` on, replaces the earlier one; packs of different names add up.
+    """
+    inp = Inputs.of(spark, root)
+    rows = (ledger_range_extract(spark, inp).where("gl_account_number is not null")
+            .where(F.col("year_month").rlike(r"^[0-9]{4}\.(0[1-9]|1[0-2])$"))
+            .groupBy("path", "year_month", "gl_account_number")
+            .agg(F.sum(F.coalesce(F.col("amount").cast(AMOUNT), F.lit(0).cast(AMOUNT))).cast(AMOUNT).alias("pack_amount")))
+    name = F.expr("substring(file_name, instr(file_name, 'Ratio Pack'))")
+    packs = (rows.select("path", "year_month").distinct().join(ratio_workbooks(inp.landing_files), "path")
+             .groupBy("Entity", "year_month", name.alias("name")).agg(F.max(F.struct("modified_at", "path")).alias("last"))
+             .select("Entity", F.left("year_month", F.lit(4)).cast("int").alias("gl_year"),
+                     F.right("year_month", F.lit(2)).cast("int").alias("gl_month"), F.col("last.path").alias("path")))
+    month = ["Entity", "gl_year", "gl_month"]
+    missing = F.lit(None).cast(AMOUNT)
+    account = F.col("gl_account_number").cast("bigint").alias("gl_account_number")
+    packed = rows.join(packs, "path").select(*month, account, "pack_amount", missing.alias("ledger_amount"))
+    booked = (gl_current_balances(spark, inp).join(packs.select(*month).distinct(), month, "left_semi")
+              .select(*month, account, missing.alias("pack_amount"),
+                      F.coalesce(F.col("gl_amount").cast(AMOUNT), F.lit(0).cast(AMOUNT)).alias("ledger_amount")))
+    sides = packed.unionByName(booked).groupBy(*month, "gl_account_number").agg(
+        *[F.sum(c).cast(AMOUNT).alias(c) for c in ("pack_amount", "ledger_amount")])
+    pack, ledger = (F.coalesce(F.col(c), F.lit(0).cast(AMOUNT)) for c in ("pack_amount", "ledger_amount"))
+    return sides.withColumn("difference", (pack - ledger).cast(AMOUNT))

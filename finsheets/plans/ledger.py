@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from finsheets.functions.hashing import hash_diff, hash_key
+from finsheets.functions.hashing import fixed_decimals, hash_diff, hash_key
 from finsheets.functions.names import open_end, period_start
 from finsheets.operators import history as H
 from finsheets.operators.clean import INT_PATTERN, DOUBLE_PATTERN, parse_double, parse_int
@@ -25,7 +25,7 @@ from finsheets.session import work_dir
 from finsheets.sources.csv import csv_fields, header_of, read_csv_family
 from finsheets.sources.landing import route_files
 from finsheets.sources.tables import Inputs
-from finsheets.store import Layout, read_table, write_in_layout
+from finsheets.store import Layout, read_table, stage, write_in_layout
 
 REFRESH_TIME = "2026-01-01 00:00:00"
 
@@ -392,3 +392,33 @@ def gl_load_after_rewrite(spark: SparkSession, root: str) -> DataFrame:
     cluster_table(spark, table, t.schema, LOOKUP_COLUMNS)
     load_ledger(spark, inp, GL, table)
     return compact_table(spark, table, t.schema, 4).select(*t.columns)
+
+
+def rekeyed(history: DataFrame) -> DataFrame:
+    """A GL history whose hashes are made anew from the stored values, so each balance has one key.
+
+    Hashes of raw texts tell month ``1`` from ``01``.  Versions that turn out
+    to repeat an earlier one are dropped, and each version closes when the
+    next one of its key was loaded.  Versions without account, month or year
+    stay as they are.  Doing it again changes nothing.
+    """
+    complete = F.col("gl_account_number").isNotNull() & F.col("gl_month").isNotNull() & F.col("gl_year").isNotNull()
+    versions = history.where(complete).withColumns({
+        "src_hash_key": hash_key(*GL.key),
+        "src_hash_diff": hash_diff("gl_account_name", fixed_decimals("gl_amount", 4)),
+        "scd_active": F.lit(True),
+        "scd_end": open_end()})
+    same = ["Entity", "src_hash_key", "src_hash_diff"]
+    first = versions.groupBy(*same).agg(F.min("load_dts").alias("load_dts"))
+    kept = versions.join(first, [*same, "load_dts"], "left_semi")
+    return H.close_superseded(kept).unionByName(history.where(~complete)).select(*history.columns)
+
+
+def gl_history_rekey(spark: SparkSession, root: str) -> DataFrame:
+    """The GL history with one key for each balance, written as a table of its own.
+
+    The loaded table keeps its raw hashes, by which later loads recognise
+    what they have already stored.
+    """
+    t = target(GL)
+    return stage(spark, rekeyed(gl_history(spark, root).select(*t.columns)), "gl_rekeyed")

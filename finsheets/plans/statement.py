@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from finsheets.functions.cells import PERIODS, cell_at, column_number, is_zero_number, number_or_zero, text_of
+from finsheets.functions.cells import PERIODS, cell_at, column_number, is_number, is_zero_number, number_or_zero, text_of
 from finsheets.functions.hashing import fixed_decimals, four_digit_year, hash_diff, hash_key, key_text
 from finsheets.operators.blocks import block_rows, expanded_size
 from finsheets.plans.catalog import feed_workbooks, pick_sheet_rows
@@ -279,3 +279,46 @@ def cost_restatement_changes(spark: SparkSession, root: str) -> DataFrame:
     out = changes_between_deliveries(Inputs.of(spark, root), COST, ("Items", "Unit", "Amount"))
     return out.select("Entity", "feed", "Year", "Line_No", "Dimension", "Month", "old_items", "new_items",
                       "old_unit", "new_unit", "old_amount", "new_amount", "old_path", "new_path")
+
+
+#: The months (1-based, inclusive) that each average period covers.
+AVERAGES = ({f"avg_{'Jan' if m == 'Jan' else 'Jan-' + m}": (1, i) for i, m in enumerate(PERIODS[:12], 1)}
+            | {f"avg_Q{q}": (3 * q - 2, 3 * q) for q in range(1, 5)}
+            | {"avg_H1": (1, 6), "avg_H2": (7, 12), "avg_Year": (1, 12)})
+#: How far a delivered average may be from the mean of its months; the rest is for binary rounding.
+AVERAGE_TOLERANCE = 0.01 + 1e-9
+
+
+def wrong_averages(rows: DataFrame, spec: SheetSpec) -> DataFrame:
+    """The averages in kept block rows that do not match their months or cannot be checked.
+
+    Blank months may count as 0 or be left out of the mean; a blank average
+    is 0.  Each row is checked where it is read, without a shuffle.
+    """
+    cells = [F.struct(F.when(is_number(c), text_of(c).try_cast("double")).alias("number"), c.isNull().alias("blank"))
+             for c in spec.period_cells().values()]
+    checks = F.array(*[F.struct(F.lit(label).alias("Month"), F.lit(first).alias("first"), F.lit(last).alias("last"),
+                                F.lit(PERIODS.index(label) + 1).alias("at")) for label, (first, last) in AVERAGES.items()])
+    each = (rows.where(reject_reason(spec).isNull()).select("path", "sheet", "row_no", F.array(*cells).alias("cells"))
+            .select("path", "sheet", "row_no", "cells", F.inline(checks)))
+    each = each.select("path", "sheet", "row_no", "Month", F.element_at("cells", F.col("at")).alias("given"),
+                       F.slice("cells", F.col("first"), F.col("last") - F.col("first") + 1).alias("months"))
+    unreadable = lambda c: c["number"].isNull() & ~c["blank"]
+    each = each.withColumns({
+        "total": F.aggregate("months", F.lit(0.0), lambda s, c: s + F.coalesce(c["number"], F.lit(0.0))),
+        "filled": F.size(F.filter("months", lambda c: ~c["blank"])),
+        "readable": ~F.exists("months", unreadable)})
+    average = F.coalesce(F.col("given.number"), F.lit(0.0))
+    mean = F.when(F.col("filled") > 0, F.col("total") / F.col("filled")).otherwise(0.0)
+    fits = ((F.abs(average - mean) <= AVERAGE_TOLERANCE)
+            | (F.abs(average - F.col("total") / F.size("months")) <= AVERAGE_TOLERANCE))
+    problem = F.when(~F.col("readable") | unreadable(F.col("given")), "not a number").when(~fits, "differs")
+    return each.select("path", "sheet", "row_no", "Month", problem.alias("problem"), F.col("given.number").alias("average"),
+                       F.when(F.col("readable"), mean).alias("expected")).where("problem is not null")
+
+
+def period_average_check(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered averages in statement and cost sheets that do not match the months they average."""
+    inp = Inputs.of(spark, root)
+    statements, costs = (wrong_averages(block_sheet_rows(inp, spec), spec) for spec in (STATEMENT, COST))
+    return statements.unionByName(costs)
