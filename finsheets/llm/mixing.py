@@ -164,16 +164,18 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     times.alias("times")))
 
 
-def repeat_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def repeat_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The mix itself: each row of ``docs``, all columns unchanged, as often as :func:`mix_sources` takes it.
 
-    Rows without an id are not taken.
+    Rows without an id are told apart by their texts.
     """
-    times = mix_sources(docs, id_col, **options).groupBy("doc_id").agg(F.max("times").alias("__times"))
-    times = times.where("__times > 0").withColumnRenamed("doc_id", "__mixed_id")
-    return (docs.join(times, docs[id_col] == times["__mixed_id"])
+    key = F.struct(id_col, F.when(F.col(id_col).isNull(), F.xxhash64(text_col)))
+    keyed = docs.withColumn("__key", key)
+    times = mix_sources(keyed, "__key", text_col, **options).groupBy("doc_id").agg(F.max("times").alias("__times"))
+    times = times.where("__times > 0").withColumnRenamed("doc_id", "__mixed_key")
+    return (keyed.join(times, F.col("__key") == F.col("__mixed_key"))
             .withColumn("__turn", F.explode(F.sequence(F.lit(1), F.col("__times"))))
-            .select(*[docs[c] for c in docs.columns]))
+            .select(*[keyed[c] for c in docs.columns]))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,6 +51,13 @@ def test_mix_of_odd_rows(documents):
     assert mixing.mix_sources(odd).count() == 5 and mixing.mix_sources(documents([])).count() == 0
 
 
+def test_mix_takes_rows_without_id(documents):
+    docs = documents([(None, f"w{i} x y") for i in range(40)] + [(None, None)]).withColumn("source", F.lit("s"))
+    texts = [r.text for r in mixing.repeat_documents(docs).collect()]
+    # Half of all words are taken twice, as a single source is to give 150 % of its words.
+    assert len(texts) == 60 and len(set(texts)) == 40 and None not in texts
+
+
 def test_packed_pieces_are_whole_and_gapless(spark, mid_dir):
     from tokenizers import Tokenizer
     docs = read(spark, mid_dir, "documents")
