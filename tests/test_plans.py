@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+
 from finsheets.plans import ledger, statement
 from finsheets.plans.loads import in_memory_history
 from finsheets.plans import feeds
+from finsheets.session import work_dir
 from finsheets.sources.tables import Inputs
 
 
@@ -31,3 +34,23 @@ def test_csv_family_scans_ledger_files_once(spark, small_dir):
     p = plan(ledger.read_gl_family(spark, small_dir))
     assert p.count("ledger_files.parquet") == 1
     assert "Python" not in p
+
+
+#: Jobs over the merged histories or over all deliveries of a line.
+BY_LINE = [
+    feeds.history_as_of,
+]
+
+
+@pytest.mark.parametrize("job", BY_LINE, ids=lambda job: job.__name__)
+def test_facts_are_not_moved_once_they_are_hashed(spark, small_dir, job):
+    moved = [line for line in plan(job(spark, small_dir)).splitlines() if "Exchange hashpartitioning" in line]
+    assert sum("line_part" in line for line in moved) >= 1
+    assert not [line for line in moved if "src_hash_key" in line or "Line_No" in line]
+
+
+def test_kept_facts_are_stored_without_hashes(spark, small_dir):
+    table = work_dir(spark, "feed-a-kept")
+    feeds.load_feed(spark, Inputs(spark, small_dir), statement.STATEMENT, "A", table)
+    stored = spark.read.parquet(f"{table}__facts").columns
+    assert "amounts" in stored and "src_hash_key" not in stored
