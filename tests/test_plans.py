@@ -44,8 +44,8 @@ BY_LINE = [
 
 @pytest.mark.parametrize("job", BY_LINE, ids=lambda job: job.__name__)
 def test_facts_are_not_moved_once_they_are_hashed(spark, small_dir, job):
-    moved = [line for line in plan(job(spark, small_dir)).splitlines() if "Exchange hashpartitioning" in line]
-    assert sum("line_part" in line for line in moved) >= 1
+    moved = [line for line in plan(job(spark, small_dir)).splitlines() if "Exchange " in line]
+    assert [line for line in moved if "REPARTITION_BY_NUM" in line]
     assert not [line for line in moved if "src_hash_key" in line or "Line_No" in line]
 
 
