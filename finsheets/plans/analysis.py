@@ -17,7 +17,7 @@ from finsheets.plans.ledger import gl_current_balances, gl_history
 from finsheets.plans.loads import in_memory_history
 from finsheets.plans.ranges import ledger_range_extract
 from finsheets.plans.rates import RATE_TARGET, rate_batch, rate_deliveries
-from finsheets.plans.statement import STATEMENT, facts, sheet_deliveries, with_hashes
+from finsheets.plans.statement import STATEMENT, facts_by_line, sheet_deliveries, with_hashes
 from finsheets.sources.tables import Inputs
 from finsheets.store import stage
 
@@ -28,18 +28,22 @@ LINE = ("Line_No", "Dimension")
 
 
 def statement_facts_of_feeds(inp: Inputs, feeds: tuple[str, ...] = ("A", "E", "P")) -> DataFrame:
-    """Hashed statement facts of the feeds with their ``load_ts``."""
-    return (with_hashes(facts(inp, STATEMENT, feeds, keep_cols=("modified_at",)), STATEMENT)
+    """Hashed statement facts of the feeds with their ``load_ts``, those of a line in one task."""
+    return (with_hashes(facts_by_line(inp, STATEMENT, feeds, keep_cols=("modified_at",)), STATEMENT)
             .withColumn("load_ts", F.col("modified_at").cast("timestamp")))
 
 
 def current_statements(inp: Inputs, batch: DataFrame | None = None,
                        feeds: tuple[str, ...] = ("A", "E", "P")) -> DataFrame:
-    """The active versions of the statement histories of the feeds, with ``feed``."""
+    """The active versions of the statement histories of the feeds, with ``feed``.
+
+    They keep ``line_part``: grouped by it and the line, they stay in their tasks.
+    """
     deliveries = sheet_deliveries(inp, STATEMENT, feeds).select(
         "feed", "Entity", "path", F.col("modified_at").cast("timestamp").alias("load_ts"))
     batch = statement_facts_of_feeds(inp, feeds) if batch is None else batch
-    merged = H.scd2_merge(batch, None, parts=["feed", "Entity"], t="load_ts", delivery="path", deliveries=deliveries)
+    merged = H.scd2_merge(batch, None, parts=["feed", "Entity"], t="load_ts", delivery="path", deliveries=deliveries,
+                          dealt_by=("line_part",))
     return merged.history.where("scd_active")
 
 
@@ -54,9 +58,9 @@ def null_safe(one: str, other: str, columns) -> Column:
 def feed_comparison(spark: SparkSession, root: str) -> DataFrame:
     """The current amounts of feeds A, E and P for every line and period, and how far A is from the others."""
     of_feed = {feed: F.sum(F.when(F.col("feed") == feed, F.col("Amount"))).cast(AMOUNT) for feed in "AEP"}
-    sides = current_statements(Inputs.of(spark, root)).groupBy("Entity", "Year", *LINE, "Month").agg(
+    sides = current_statements(Inputs.of(spark, root)).groupBy("line_part", "Entity", "Year", *LINE, "Month").agg(
         *[amount.alias(f"amount_{feed.lower()}") for feed, amount in of_feed.items()])
-    return sides.withColumns({f"a_minus_{other}": (F.col("amount_a") - F.col(f"amount_{other}")).cast(AMOUNT)
+    return sides.drop("line_part").withColumns({f"a_minus_{other}": (F.col("amount_a") - F.col(f"amount_{other}")).cast(AMOUNT)
                               for other in "ep"})
 
 
@@ -77,17 +81,23 @@ def in_currency(amount: Column, rate: Column) -> Column:
     return F.round(amount / F.nullif(rate, F.lit(0)), 4)
 
 
-def statement_in_currency(spark: SparkSession, root: str, currency: str = "USD", rate_type: str = "Mid",
-                          feeds: tuple[str, ...] = ("A", "E", "P")) -> DataFrame:
-    """The current monthly amounts of the feeds with their value in another currency."""
-    inp = Inputs.of(spark, root)
+def converted_statements(inp: Inputs, currency: str = "USD", rate_type: str = "Mid",
+                         feeds: tuple[str, ...] = ("A", "E", "P")) -> DataFrame:
+    """The current monthly amounts of the feeds with their value in another currency, and ``line_part``."""
     rates = current_rates(inp, currency, rate_type).withColumnRenamed("Year", "rate_year")
     amounts = current_statements(inp, feeds=feeds).where(F.col("Month").isin(*MONTHS)).withColumn("rate_year", F.col("Year").cast("string"))
-    return amounts.join(rates, ["Entity", "rate_year", "Month"], "left").select(
-        "feed", "Entity", "Year", *LINE, "Account", "Month", "Amount", "Conversion_Rate",
+    # There is one rate for each entity and month, so the many amounts can stay where they are.
+    return amounts.join(F.broadcast(rates), ["Entity", "rate_year", "Month"], "left").select(
+        "line_part", "feed", "Entity", "Year", *LINE, "Account", "Month", "Amount", "Conversion_Rate",
         in_currency(F.col("Amount"), F.col("Conversion_Rate")).cast("decimal(20,4)").alias("amount_usd"))
 
 
+def statement_in_currency(spark: SparkSession, root: str, currency: str = "USD", rate_type: str = "Mid",
+                          feeds: tuple[str, ...] = ("A", "E", "P")) -> DataFrame:
+    """The current monthly amounts of the feeds with their value in another currency."""
+    return converted_statements(Inputs.of(spark, root), currency, rate_type, feeds).drop("line_part")
+
+
 def vanished_statement_lines(spark: SparkSession, root: str) -> DataFrame:
     """Active statement versions whose key the last delivery of their feed and year no longer holds."""
     inp = Inputs.of(spark, root)
@@ -95,10 +105,11 @@ def vanished_statement_lines(spark: SparkSession, root: str) -> DataFrame:
     in_order = Window.partitionBy(*group).orderBy(F.desc("modified_at"), F.desc("path"))
     last = (sheet_deliveries(inp, STATEMENT, ("A", "E", "P")).withColumn("at", F.row_number().over(in_order))
             .where("at = 1").select(*group, F.col("path").alias("last_path")))
-    batch = statement_facts_of_feeds(inp)
-    held = batch.select(F.col("path").alias("last_path"), "feed", "src_hash_key").join(last, ["feed", "last_path"], "left_semi")
-    return (current_statements(inp, batch).join(last, group)
-            .join(held.distinct(), ["feed", "last_path", "src_hash_key"], "left_anti")
+    # The last deliveries are a file-level list; whether one holds a key is noted on all facts of the key.
+    of_key = Window.partitionBy("line_part", *group, "src_hash_key")
+    batch = (statement_facts_of_feeds(inp).join(F.broadcast(last), group)
+             .withColumn("held", F.bool_or(F.col("path") == F.col("last_path")).over(of_key)))
+    return (current_statements(inp, batch).where(~F.col("held"))
             .select("feed", "Entity", "Year", *LINE, "Month", "Account", "Amount", "scd_start", "last_path"))
 
 
@@ -110,12 +121,12 @@ def year_end_outlook(spark: SparkSession, root: str) -> DataFrame:
     """
     month = ["Entity", "Year", "Month"]
     amounts = (current_statements(Inputs.of(spark, root)).where(F.col("Month").isin(*MONTHS))
-               .groupBy("feed", *month, *LINE)
+               .groupBy("line_part", "feed", *month, *LINE)
                .agg(F.sum("Amount").cast(AMOUNT).alias("Amount"), F.bool_or(F.col("Amount") != 0).alias("_filled")))
     source = amounts.where("_filled").groupBy(*month).agg(F.min("feed").alias("source"))
-    taken = (amounts.join(source, month).where(F.col("feed") == F.col("source"))
+    taken = (amounts.join(F.broadcast(source), month).where(F.col("feed") == F.col("source"))
              .withColumn("_no", F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.col("Month"))))
-    so_far = Window.partitionBy("Entity", "Year", *LINE).orderBy("_no")
+    so_far = Window.partitionBy("line_part", "Entity", "Year", *LINE).orderBy("_no")
     return taken.select("Entity", "Year", *LINE, "Month", "source", "Amount",
                         F.sum("Amount").over(so_far).cast(AMOUNT).alias("year_to_date"))
 
@@ -185,14 +196,15 @@ def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """
     inp = Inputs.of(spark, root)
     month, nothing = ["Entity", "Year", "Month"], F.lit(0).cast("decimal(20,4)")
-    forecasts = facts(inp, STATEMENT, ("E", "P")).where(F.col("Month").isin(*MONTHS)).select(
-        "path", "feed", *month, *LINE, F.col("Amount").alias("forecast"), nothing.alias("actual"), F.lit(True).alias("_forecast"))
+    batch = statement_facts_of_feeds(inp)
+    forecasts = batch.where(F.col("feed").isin("E", "P") & F.col("Month").isin(*MONTHS)).select(
+        "line_part", "path", "feed", *month, *LINE, F.col("Amount").alias("forecast"), nothing.alias("actual"), F.lit(True).alias("_forecast"))
     files = sheet_deliveries(inp, STATEMENT, ("E", "P")).select("path", "feed", "Entity", "Year")
     # Each forecast is compared with all lines of its entity and year, about as many as it holds itself.
-    actuals = (current_statements(inp, feeds=("A",)).where(F.col("Month").isin(*MONTHS))
-               .select(*month, *LINE, nothing.alias("forecast"), F.col("Amount").alias("actual"), F.lit(False).alias("_forecast"))
+    actuals = (current_statements(inp, batch.where(F.col("feed") == "A"), ("A",)).where(F.col("Month").isin(*MONTHS))
+               .select("line_part", *month, *LINE, nothing.alias("forecast"), F.col("Amount").alias("actual"), F.lit(False).alias("_forecast"))
                .join(files, ["Entity", "Year"]))
-    lines = forecasts.unionByName(actuals).groupBy("path", "feed", *month, *LINE).agg(
+    lines = forecasts.unionByName(actuals).groupBy("line_part", "path", "feed", *month, *LINE).agg(
         F.sum("forecast").cast(AMOUNT).alias("forecast"), F.sum("actual").cast(AMOUNT).alias("actual"),
         F.bool_or(F.col("actual") != 0).alias("_closed"), F.bool_or("_forecast").alias("_forecast"))
     months = lines.groupBy("path", "feed", *month).agg(
@@ -221,7 +233,7 @@ def currency_effect(spark: SparkSession, root: str) -> DataFrame:
     open (all amounts 0) in either year are left out.
     """
     month = ["Entity", "Year", "Month"]
-    lines = stage(spark, statement_in_currency(spark, root, feeds=("A",)).groupBy(*month, *LINE).agg(
+    lines = stage(spark, converted_statements(Inputs.of(spark, root), feeds=("A",)).groupBy("line_part", *month, *LINE).agg(
         F.sum("Amount").cast(AMOUNT).alias("amount"), F.bool_or(F.col("Amount") != 0).alias("filled"),
         F.max("Conversion_Rate").alias("rate")), "amounts_by_line")
     closed = lines.groupBy(*month).agg(F.max("rate").alias("rate"), F.bool_or("filled").alias("filled")).where("filled")

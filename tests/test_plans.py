@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from finsheets.plans import ledger, statement
+from finsheets.plans import analysis, ledger, statement
 from finsheets.plans.loads import in_memory_history
 from finsheets.plans import feeds
 from finsheets.session import work_dir
@@ -39,6 +39,7 @@ def test_csv_family_scans_ledger_files_once(spark, small_dir):
 #: Jobs over the merged histories or over all deliveries of a line.
 BY_LINE = [
     feeds.history_as_of,
+    analysis.feed_comparison,
 ]
 
 
