@@ -40,6 +40,7 @@ def test_csv_family_scans_ledger_files_once(spark, small_dir):
 BY_LINE = [
     feeds.history_as_of,
     analysis.feed_comparison,
+    analysis.vanished_statement_lines,
 ]
 
 
