@@ -41,6 +41,7 @@ BY_LINE = [
     feeds.history_as_of,
     analysis.feed_comparison,
     analysis.vanished_statement_lines,
+    feeds.history_integrity_check,
 ]
 
 
