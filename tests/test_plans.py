@@ -42,6 +42,7 @@ BY_LINE = [
     analysis.feed_comparison,
     analysis.vanished_statement_lines,
     feeds.history_integrity_check,
+    feeds.reload_unchanged_check,
 ]
 
 
