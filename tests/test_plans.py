@@ -43,6 +43,7 @@ BY_LINE = [
     analysis.vanished_statement_lines,
     feeds.history_integrity_check,
     feeds.reload_unchanged_check,
+    analysis.year_end_outlook,
 ]
 
 
