@@ -44,6 +44,7 @@ BY_LINE = [
     feeds.history_integrity_check,
     feeds.reload_unchanged_check,
     analysis.year_end_outlook,
+    analysis.forecast_accuracy,
 ]
 
 
