@@ -45,6 +45,7 @@ BY_LINE = [
     feeds.reload_unchanged_check,
     analysis.year_end_outlook,
     analysis.forecast_accuracy,
+    statement.restatement_changes,
 ]
 
 
