@@ -46,6 +46,7 @@ BY_LINE = [
     analysis.year_end_outlook,
     analysis.forecast_accuracy,
     statement.restatement_changes,
+    feeds.statement_expired_versions,
 ]
 
 
