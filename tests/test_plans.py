@@ -47,6 +47,7 @@ BY_LINE = [
     analysis.forecast_accuracy,
     statement.restatement_changes,
     feeds.statement_expired_versions,
+    statement.duplicate_keys_in_delivery,
 ]
 
 
