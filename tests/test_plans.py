@@ -63,3 +63,7 @@ def test_kept_facts_are_stored_without_hashes(spark, small_dir):
     feeds.load_feed(spark, Inputs(spark, small_dir), statement.STATEMENT, "A", table)
     stored = spark.read.parquet(f"{table}__facts").columns
     assert "amounts" in stored and "src_hash_key" not in stored
+
+
+def test_integrity_check_computes_the_history_once(spark, small_dir):
+    assert plan(feeds.history_integrity_check(spark, small_dir)).count("REPARTITION_BY_NUM") == 1
