@@ -65,7 +65,7 @@ def test_kept_facts_are_stored_without_hashes(spark, small_dir):
     assert "amounts" in stored and "src_hash_key" not in stored
 
 
-@pytest.mark.parametrize("job", [statement.restatement_changes], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [statement.restatement_changes, statement.duplicate_keys_in_delivery], ids=lambda job: job.__name__)
 def test_rows_are_compared_before_they_are_unpivoted(spark, small_dir, job):
     p = plan(job(spark, small_dir))
     assert p.index("Generate ") < p.index("Window ")
