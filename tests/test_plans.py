@@ -73,3 +73,8 @@ def test_rows_are_compared_before_they_are_unpivoted(spark, small_dir, job):
 
 def test_integrity_check_computes_the_history_once(spark, small_dir):
     assert plan(feeds.history_integrity_check(spark, small_dir)).count("REPARTITION_BY_NUM") == 1
+
+
+def test_hashes_of_a_line_follow_each_other(spark, small_dir):
+    p = plan(statement.statement_hashes(spark, small_dir))
+    assert p.index("Generate ") < p.index("Sort [Line_No")
