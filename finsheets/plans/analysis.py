@@ -137,15 +137,17 @@ def group_statement(spark: SparkSession, root: str) -> DataFrame:
     Labels that differ only in case or outer spaces are one; it is written in
     its most frequent spelling, ties by the smallest in binary order.
     """
-    rows = statement_in_currency(spark, root)
-    for label in ("Dimension", "Account"):
-        rows = rows.withColumns({label: F.trim(label), f"_{label}": F.lower(F.trim(label))})
-    # Counts for each spelling are small, so the amounts need no second reading.
+    rows = converted_statements(Inputs.of(spark, root)).withColumns({c: F.trim(c) for c in ("Dimension", "Account")})
+    # The groups and the spellings read these sums, so the histories are computed once.
+    rows = stage(spark, rows.groupBy("line_part", "feed", "Entity", "Year", "Month", "Dimension", "Account").agg(
+        F.sum("amount_usd").cast(AMOUNT).alias("amount_usd"), F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("amount_usd").isNull()).alias("unconverted")), "amounts_by_label")
+    rows = rows.withColumns({f"_{label}": F.lower(label) for label in ("Dimension", "Account")})
     groups = rows.groupBy("feed", "Year", "Month", "_Dimension", "_Account").agg(
         F.sum("amount_usd").cast(AMOUNT).alias("amount_usd"), F.countDistinct("Entity").alias("entities"),
-        F.count_if(F.col("amount_usd").isNull()).alias("unconverted"))
+        F.sum("unconverted").alias("unconverted"))
     for label in ("Dimension", "Account"):
-        spelling = (rows.groupBy(f"_{label}", label).agg(F.count(F.lit(1)).alias("n")).groupBy(f"_{label}")
+        spelling = (rows.groupBy(f"_{label}", label).agg(F.sum("n").alias("n")).groupBy(f"_{label}")
                     .agg(F.min(F.struct(-F.col("n"), F.col(label))).alias("s")).select(f"_{label}", f"s.{label}"))
         groups = (groups.alias("g").join(spelling.alias("s"), null_safe("g", "s", [f"_{label}"]), "left")
                   .select("g.*", f"s.{label}"))

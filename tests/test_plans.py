@@ -78,3 +78,7 @@ def test_integrity_check_computes_the_history_once(spark, small_dir):
 def test_hashes_of_a_line_follow_each_other(spark, small_dir):
     p = plan(statement.statement_hashes(spark, small_dir))
     assert p.index("Generate ") < p.index("Sort [Line_No")
+
+
+def test_group_statement_computes_the_histories_once(spark, small_dir):
+    assert "sheet_rows.parquet" not in plan(analysis.group_statement(spark, small_dir))
