@@ -71,6 +71,10 @@ def test_rows_are_compared_before_they_are_unpivoted(spark, small_dir, job):
     assert p.index("Generate ") < p.index("Window ")
 
 
+def test_ledger_versions_are_compared_without_joining_them(spark, small_dir):
+    assert "Join" not in plan(ledger.ledger_next_version_time(spark, small_dir)).split("Window ")[0]
+
+
 def test_integrity_check_computes_the_history_once(spark, small_dir):
     assert plan(feeds.history_integrity_check(spark, small_dir)).count("REPARTITION_BY_NUM") == 1
 
