@@ -246,7 +246,8 @@ def currency_effect(spark: SparkSession, root: str) -> DataFrame:
                             F.struct((F.col("Year") + 1).alias("Year"), F.col("amount").alias("before"), nothing.alias("now")))
     amounts = (lines.select("Entity", "Month", *LINE, F.inline(in_both_years)).groupBy(*month, *LINE)
                .agg(F.sum("before").cast(AMOUNT).alias("amount_before"), F.sum("now").cast(AMOUNT).alias("amount_now")))
-    dollars = amounts.join(compared, month).withColumns({
+    # There is one row for each entity and month, so the many amounts can stay where they are.
+    dollars = amounts.join(F.broadcast(compared), month).withColumns({
         "usd_before": sum_in_currency(F.col("amount_before"), F.col("rate_before")),
         "usd_now": sum_in_currency(F.col("amount_now"), F.col("rate_now")),
         "usd_constant": sum_in_currency(F.col("amount_now"), F.col("rate_before"))})

@@ -86,3 +86,9 @@ def test_hashes_of_a_line_follow_each_other(spark, small_dir):
 
 def test_group_statement_computes_the_histories_once(spark, small_dir):
     assert "sheet_rows.parquet" not in plan(analysis.group_statement(spark, small_dir))
+
+
+def test_currency_effect_sends_months_to_the_amounts(spark, small_dir):
+    p = analysis.currency_effect(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    outermost = next(line for line in p.splitlines() if "Join Inner" in line)
+    assert "rightHint=(strategy=broadcast)" in outermost
